@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kontor.functions.messages import typed_messages
 from kontor.operators import reports as ops
+from kontor.plans.messages import MONTHLY_TREND_SQL, OPS_TOTALS_SQL, TRANS_BY_AGE_GENDER_SQL, YEARLY_TREND_SQL
 from kontor.sinks.changelog import ChangeLog
 from kontor.sources.tables import read_table
 from kontor.sources.topic import stored_topic_stream
@@ -220,3 +221,17 @@ def row_counts(spark: SparkSession, where: Locations) -> DataFrame:
     parts = [where.log(r).read(spark).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(r).alias("report"), "rows") for r in REFRESH]
     return reduce(DataFrame.unionByName, parts)
+
+
+# The current reports in SQL: the union of the four batch reports in the long layout.
+STREAM_REPORTS_SQL = f"""
+SELECT 'monthly_trend' AS report, CAST(transaction_month AS VARCHAR) AS key1, NULL::VARCHAR AS key2,
+       transaction_count, transaction_amount AS value FROM ({MONTHLY_TREND_SQL})
+UNION ALL
+SELECT 'yearly_trend', CAST(transaction_year AS VARCHAR), NULL, transaction_count, transaction_amount
+FROM ({YEARLY_TREND_SQL})
+UNION ALL
+SELECT 'trans_by_age_gender', age_levels, gender, NULL, avg_transactions FROM ({TRANS_BY_AGE_GENDER_SQL})
+UNION ALL
+SELECT 'ops_totals', operation, NULL, NULL, total FROM ({OPS_TOTALS_SQL})
+"""
