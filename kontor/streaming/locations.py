@@ -26,3 +26,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/kontor/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set under the shared root only when none is set."""
+    ctx = spark.sparkContext.getCheckpointDir()
+    if ctx:
+        return ctx
+    folder = shared_root(spark) + "/kontor/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
