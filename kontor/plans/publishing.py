@@ -13,32 +13,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.operators.ranking import global_row_number
 from kontor.schemas import MESSAGE_FIELDS
 from kontor.sources.tables import read_table
 
 
 def number_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``pos`` 0..N-1 in a canonical order of the full rows (ties are identical rows)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    keyed = df.withColumn("_h", F.xxhash64(*cols))
-    ranged = keyed.repartitionByRange(n_parts, "_h", *cols).withColumn("_pid", F.spark_partition_id())
-    part = Window.partitionBy("_pid")
-    local = ranged.withColumn("_rank", F.row_number().over(part.orderBy("_h", *cols))).withColumn(
-        "_cnt", F.count(F.lit(1)).over(part)
-    )
-    sizes = local.groupBy("_pid").agg(F.max("_cnt").alias("_cnt"))
-    offsets = sizes.withColumn(
-        "_before",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_before")
-    return local.join(F.broadcast(offsets), "_pid").select(
-        *cols, (F.col("_before") + F.col("_rank") - 1).alias("pos")
-    )
+    order = [F.xxhash64(*df.columns), *[F.col(c) for c in df.columns]]
+    numbered = global_row_number(df, order, "pos", partitions)
+    return numbered.withColumn("pos", F.col("pos") - 1)
 
 
 def encode_message(cols: list[str] | tuple[str, ...] = MESSAGE_FIELDS) -> F.Column:
