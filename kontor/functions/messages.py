@@ -47,41 +47,53 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def parse_payload(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column:
-    """Parse message text into a struct of the given text fields plus a validity flag.
+def _field_text(text: Column, got: Column, name: str) -> Column:
+    # Spark re-renders fractional numbers through a double ('41403269.0'
+    # becomes '4.1403269E7'); recover such a token as written from the text.
+    # Whole numbers come back digit for digit and need no lookup.
+    written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (
+        # A bare NaN token comes back as the five characters "NaN".
+        F.when(got == '"NaN"', F.lit(None).cast("string"))
+        .when(got.rlike(r"^-?[0-9]+[.eE]"), F.coalesce(F.nullif(written, F.lit("")), got))
+        .otherwise(got)
+    )
+
+
+def decode_fields(frame: DataFrame, text: str, fields: Iterable[str] = MESSAGE_FIELDS,
+                  keep: Iterable[str] = ()) -> DataFrame:
+    """Parse the JSON text column ``text`` into the given text fields plus ``is_object``.
 
     Field names match exactly. A JSON string gives its content unchanged, a
     JSON number gives its text as written (``700.0`` stays ``700.0``), and a
     null, a missing key or a bare ``NaN`` gives null. When the text is not one
     complete JSON object, every field is null and ``is_object`` is false.
+    Only the requested fields are extracted, which keeps parsing cheap for
+    jobs that need a few of them. The parse runs once per row: it is its own
+    projection, below the per-field expressions.
     """
-    fields = tuple(fields)
-    parsed = F.from_json(
-        text,
-        _payload_schema(fields),
-        {
-            "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": _CORRUPT,
-            "allowNonNumericNumbers": "true",
-        },
+    fields, keep = tuple(fields), tuple(keep)
+    schema = _payload_schema(fields)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+    parsed = frame.select(*keep, F.col(text), F.from_json(F.col(text), schema, options).alias("_j"))
+    checked = parsed.select(
+        *keep, text, "_j", F.coalesce(is_json_object(F.col(text), F.col("_j")), F.lit(False)).alias("is_object")
     )
-    whole = is_json_object(text, parsed)
-    out = []
-    for name in fields:
-        got = parsed[name]
-        # Spark re-renders numbers through a double ('41403269.0' becomes
-        # '4.1403269E7'); recover the token as written from the text itself.
-        written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        field = (
-            F.when(~whole, F.lit(None).cast("string"))
-            # A bare NaN token comes back as the five characters "NaN".
-            .when(got == '"NaN"', F.lit(None).cast("string"))
-            .when(got.rlike(r"^-?[0-9]") & (written != ""), written)
-            .otherwise(got)
-        )
-        out.append(field.alias(name))
-    out.append(F.coalesce(whole, F.lit(False)).alias("is_object"))
-    return F.struct(*out)
+    cols = [
+        F.when(F.col("is_object"), _field_text(F.col(text), F.col("_j." + name), name)).alias(name)
+        for name in fields
+    ]
+    return checked.select(*keep, text, *cols, "is_object")
+
+
+def parse_payload(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column:
+    """The decoded fields and ``is_object`` as one struct column (for use inside a select)."""
+    fields = tuple(fields)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+    parsed = F.from_json(text, _payload_schema(fields), options)
+    whole = F.coalesce(is_json_object(text, parsed), F.lit(False))
+    cols = [F.when(whole, _field_text(text, parsed[name], name)).alias(name) for name in fields]
+    return F.struct(*cols, whole.alias("is_object"))
 
 
 def decode_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -90,10 +102,9 @@ def decode_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "of
     One row per message, repeats included. ``keep`` lists envelope columns to
     carry along.
     """
-    payload = parse_payload(value_text("value"))
-    return messages.select(*keep, payload.alias("p")).select(
-        *keep, *[F.col("p." + f).alias(f) for f in MESSAGE_FIELDS]
-    )
+    keep = tuple(keep)
+    staged = messages.select(*keep, value_text("value").alias("raw_value"))
+    return decode_fields(staged, "raw_value", MESSAGE_FIELDS, keep).select(*keep, *MESSAGE_FIELDS)
 
 
 def whole_number(text: Column) -> Column:
@@ -106,39 +117,38 @@ def money(text: Column) -> Column:
     return text.try_cast(MONEY)
 
 
-TYPED_COLUMNS: tuple[str, ...] = (
-    "trans_id",
-    "account_id",
-    "transaction_date",
-    "transaction_month",
-    "transaction_year",
-    "type",
-    "operation",
-    "amount",
-    "balance",
-    "k_symbol",
-    "bank",
-    "account",
-)
-
-
-def typed_fields(payload: Column, base_year: int = 2000) -> list[Column]:
-    """Typed transaction columns from a parsed payload struct."""
-    booking = short_date(payload["date"], base_year)
-    return [
-        whole_number(payload["trans_id"]).alias("trans_id"),
-        whole_number(payload["account_id"]).alias("account_id"),
-        booking.alias("transaction_date"),
-        F.month(booking).alias("transaction_month"),
-        F.year(booking).alias("transaction_year"),
-        payload["type"].alias("type"),
-        payload["operation"].alias("operation"),
-        money(payload["amount"]).alias("amount"),
-        money(payload["balance"]).alias("balance"),
-        payload["k_symbol"].alias("k_symbol"),
-        payload["bank"].alias("bank"),
-        payload["account"].alias("account"),
-    ]
+# Typed columns and the payload field each one is read from.
+TYPED_SOURCES: dict[str, str] = {
+    "trans_id": "trans_id",
+    "account_id": "account_id",
+    "transaction_date": "date",
+    "transaction_month": "date",
+    "transaction_year": "date",
+    "type": "type",
+    "operation": "operation",
+    "amount": "amount",
+    "balance": "balance",
+    "k_symbol": "k_symbol",
+    "bank": "bank",
+    "account": "account",
+}
+TYPED_COLUMNS: tuple[str, ...] = tuple(TYPED_SOURCES)
+
+
+def typed_column(name: str, base_year: int = 2000) -> Column:
+    """One typed column from the decoded text fields."""
+    if name in ("trans_id", "account_id"):
+        return whole_number(F.col(name)).alias(name)
+    if name in ("amount", "balance"):
+        return money(F.col(name)).alias(name)
+    booking = short_date(F.col("date"), base_year)
+    if name == "transaction_date":
+        return booking.alias(name)
+    if name == "transaction_month":
+        return F.month(booking).alias(name)
+    if name == "transaction_year":
+        return F.year(booking).alias(name)
+    return F.col(name).alias(name)
 
 
 def typed_messages(
@@ -147,19 +157,23 @@ def typed_messages(
     base_year: int = 2000,
     with_raw: bool = False,
     with_validity: bool = False,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """Decode and type every message: one row per message.
 
-    ``with_raw`` adds ``raw_value`` (the message text) and ``with_validity``
-    adds ``is_object``, which is false for text that is not one JSON object.
+    ``columns`` limits the typed columns (and so the JSON fields parsed) to
+    those a job needs. ``with_raw`` adds ``raw_value`` (the message text) and
+    ``with_validity`` adds ``is_object``, which is false for text that is not
+    one JSON object.
     """
     keep = tuple(keep)
-    text = value_text("value")
-    staged = messages.select(*keep, text.alias("raw_value"))
-    payload = parse_payload(F.col("raw_value"))
-    cols = [*keep, *typed_fields(F.col("p"), base_year)]
+    columns = tuple(columns) if columns is not None else TYPED_COLUMNS
+    fields = tuple(dict.fromkeys(TYPED_SOURCES[c] for c in columns))
+    staged = messages.select(*keep, value_text("value").alias("raw_value"))
+    decoded = decode_fields(staged, "raw_value", fields, keep)
+    cols = [*keep, *[typed_column(c, base_year) for c in columns]]
     if with_raw:
         cols.append("raw_value")
     if with_validity:
-        cols.append(F.col("p.is_object").alias("is_object"))
-    return staged.select(*keep, "raw_value", payload.alias("p")).select(*cols)
+        cols.append("is_object")
+    return decoded.select(*cols)

@@ -85,7 +85,7 @@ FROM ({VALIDATED_SQL}) GROUP BY 1
 
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One row per trans_id from its earliest delivery, with the number of deliveries."""
-    return dedup_typed(typed_messages(read_messages(spark, root)))
+    return dedup_typed(typed_messages(read_messages(spark, root), columns=("trans_id", *DEDUP_COLUMNS)))
 
 
 DEDUP_COLUMNS = ("account_id", "transaction_date", "type", "operation", "amount", "balance", "k_symbol", "bank",
@@ -117,7 +117,8 @@ SELECT trans_id, account_id, transaction_date, type, operation, amount, balance,
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Transactions delivered more than once: how often, over what span, in how many encodings."""
-    t = typed_messages(read_messages(spark, root), with_raw=True).where(F.col("trans_id").isNotNull())
+    t = typed_messages(read_messages(spark, root), keep=("timestamp",), with_raw=True, columns=("trans_id",)).where(
+        F.col("trans_id").isNotNull())
     return (
         t.groupBy("trans_id")
         .agg(
@@ -139,7 +140,8 @@ FROM ({TYPED_MESSAGES_SQL}) WHERE trans_id IS NOT NULL GROUP BY trans_id HAVING
 
 def unknown_account_activity(spark: SparkSession, root: str) -> DataFrame:
     """Messages per account_id missing from the account table."""
-    t = typed_messages(read_messages(spark, root)).where(F.col("account_id").isNotNull())
+    t = typed_messages(read_messages(spark, root), keep=("timestamp",), columns=("account_id", "amount")).where(
+        F.col("account_id").isNotNull())
     known = read_table(spark, root, "account").select("account_id").distinct()
     unknown = t.join(known, "account_id", "left_anti")
     return unknown.groupBy("account_id").agg(
@@ -256,7 +258,8 @@ WHERE pos > 1 AND (expected_balance IS NULL OR expected_balance <> balance)
 
 def approx_distinct_accounts_by_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct accounts (HyperLogLog++) and exact messages per booking year and month."""
-    t = typed_messages(read_messages(spark, root)).where(
+    t = typed_messages(read_messages(spark, root), keep=(),
+                       columns=("account_id", "transaction_date", "transaction_year", "transaction_month")).where(
         F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull()
     )
     return t.groupBy("transaction_year", "transaction_month").agg(
@@ -271,7 +274,8 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     ``percentile_approx`` keeps a bounded summary per group; its rank error is
     at most 1 / ``accuracy``.
     """
-    t = typed_messages(read_messages(spark, root)).where(F.col("amount").isNotNull())
+    t = typed_messages(read_messages(spark, root), keep=(), columns=("operation", "amount")).where(
+        F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     agg = t.groupBy("operation").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return agg.select("operation", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
@@ -283,7 +287,7 @@ def heavy_hitter_accounts(spark: SparkSession, root: str, support: float = 0.01,
     Estimates are at most N / (counters + 1) below the true counts, so with
     2000 counters every account at 1% of N is reported and none below 0.9%.
     """
-    t = typed_messages(read_messages(spark, root)).select("account_id")
+    t = typed_messages(read_messages(spark, root), keep=(), columns=("account_id",))
     found = frequent_items(t, "account_id", counters)
     cut = F.col("total") * F.lit(support) - F.col("total") / F.lit(counters + 1)
     return found.where(F.col("count") >= cut).select(

@@ -17,9 +17,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over all cores when its scan yields fewer tasks than cores.
+
+    A topic stored as a few large files can give fewer scan tasks than the
+    cluster has cores; decoding JSON is the costly step, so it is worth one
+    shuffle of the raw bytes to decode in parallel. Frames that already have
+    enough partitions are returned as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The stored transaction topic: one row per message with its envelope."""
-    return read_table(spark, root, "trans_messages")
+    """The stored transaction topic: one row per message with its envelope, spread for decoding."""
+    return spread(read_table(spark, root, "trans_messages"))
 
 
 def stream_stored_messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

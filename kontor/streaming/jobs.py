@@ -83,7 +83,7 @@ def stream_land_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_with_district(source: DataFrame, account: DataFrame, district: DataFrame) -> DataFrame:
     """Messages with their account's district and region names (inner matches)."""
-    t = typed_messages(source).select("partition", "offset", "trans_id", "account_id", "amount")
+    t = typed_messages(source, keep=("partition", "offset"), columns=("trans_id", "account_id", "amount"))
     located = join_account(t, account_districts(account))
     return join_district(located, district).select(
         "partition", "offset", "trans_id", "account_id", "amount", "district_id", "district_name", "region_name"
@@ -101,7 +101,8 @@ def stream_enrich_district(spark: SparkSession, root: str) -> DataFrame:
 
 def large_message_alerts(source: DataFrame, account: DataFrame, threshold: str = "1000000.00") -> DataFrame:
     """An alert per message (and district of its account) whose amount reaches ``threshold``."""
-    t = typed_messages(source).where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
+    t = typed_messages(source, columns=("trans_id", "account_id", "amount")).where(
+        F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
     districts = account.select("account_id", "district_id").distinct()
     return t.join(districts, "account_id", "left").select(
         "partition", "offset", "timestamp", "trans_id", "account_id", "amount", "district_id"
@@ -139,7 +140,8 @@ def stream_dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicate the topic by trans_id; the table keeps one row per id, upserted per batch."""
     run = new_run(spark, "stream_dedup_transactions")
     log = ChangeLog(run + "/table", ["trans_id"])
-    _finish(update_log(first_deliveries(typed_messages(stored_topic_stream(spark, root))), log, run + "/checkpoint"))
+    typed = typed_messages(stored_topic_stream(spark, root), columns=("trans_id", *DEDUP_COLUMNS))
+    _finish(update_log(first_deliveries(typed), log, run + "/checkpoint"))
     return log.current(spark)
 
 
@@ -209,7 +211,8 @@ def stream_dedup_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly count and amount counting each trans_id once, kept up to date from the topic."""
     run = new_run(spark, "stream_dedup_monthly_trend")
     deltas = ChangeLog(run + "/deltas", ["transaction_month"])
-    frame = dedup_month_deltas(typed_messages(stored_topic_stream(spark, root)))
+    frame = dedup_month_deltas(typed_messages(stored_topic_stream(spark, root),
+                                              columns=("trans_id", "transaction_month", "amount")))
     _finish(append_deltas(frame, deltas, run + "/checkpoint"))
     return monthly_from_deltas(deltas.read(spark))
 
@@ -250,7 +253,8 @@ def stream_windowed_volume(spark: SparkSession, root: str) -> DataFrame:
     """Messages, amount and distinct accounts per ten-minute publish window; late stamps count in their window."""
     run = new_run(spark, "stream_windowed_volume")
     log = ChangeLog(run + "/table", ["window_start", "window_end", "account_id"])
-    _finish(update_log(window_account_counts(typed_messages(stored_topic_stream(spark, root))), log,
+    _finish(update_log(window_account_counts(typed_messages(stored_topic_stream(spark, root), keep=("timestamp",),
+                                                            columns=("account_id", "amount"))), log,
                        run + "/checkpoint"))
     return windows_from_accounts(log.current(spark))
 
@@ -275,7 +279,8 @@ def stream_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct accounts, messages and the busiest account's share per UTC publish day."""
     run = new_run(spark, "stream_daily_active_accounts")
     log = ChangeLog(run + "/table", ["publish_day", "account_id"])
-    _finish(update_log(day_account_counts(typed_messages(stored_topic_stream(spark, root))), log,
+    _finish(update_log(day_account_counts(typed_messages(stored_topic_stream(spark, root), keep=("timestamp",),
+                                                         columns=("account_id",))), log,
                        run + "/checkpoint"))
     return days_from_accounts(log.current(spark))
 
@@ -296,7 +301,9 @@ def stream_account_balance(spark: SparkSession, root: str) -> DataFrame:
     """Keep each account's latest reported balance, upserted per batch into a balance table."""
     run = new_run(spark, "stream_account_balance")
     log = ChangeLog(run + "/table", ["account_id"])
-    _finish(update_log(latest_balances(typed_messages(stored_topic_stream(spark, root))), log, run + "/checkpoint"))
+    typed = typed_messages(stored_topic_stream(spark, root),
+                           columns=("account_id", "transaction_date", "trans_id", "balance"))
+    _finish(update_log(latest_balances(typed), log, run + "/checkpoint"))
     return log.current(spark)
 
 

@@ -58,8 +58,18 @@ class Locations:
         return f"{self.checkpoints.rstrip('/')}/{report}"
 
 
-def report_frame(report: str, typed: DataFrame, account: DataFrame, client: DataFrame) -> DataFrame:
-    """The running aggregate behind one report, over typed messages."""
+# Typed columns each report reads; only their JSON fields are parsed.
+REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "monthly_trend": ("trans_id", "transaction_month", "amount"),
+    "yearly_trend": ("trans_id", "transaction_year", "amount"),
+    "trans_by_age_gender": ("account_id", "amount"),
+    "ops_totals": ("operation", "amount"),
+}
+
+
+def report_frame(report: str, source: DataFrame, account: DataFrame, client: DataFrame) -> DataFrame:
+    """The running aggregate behind one report, over the topic ``source``."""
+    typed = typed_messages(source, keep=(), columns=REPORT_COLUMNS[report])
     if report == "monthly_trend":
         return ops.monthly_trend(typed)
     if report == "yearly_trend":
@@ -87,11 +97,10 @@ def start_reports(
     micro-batch. ``available_now`` processes what is in the source and stops,
     for bounded runs; otherwise each report keeps its refresh trigger.
     """
-    typed = typed_messages(source, keep=())
     started: dict[str, StreamingQuery] = {}
     try:
         for report in reports:
-            frame = report_frame(report, typed, account, client)
+            frame = report_frame(report, source, account, client)
             writer = (
                 frame.writeStream.outputMode("update")
                 .option("checkpointLocation", where.checkpoint(report))
