@@ -69,13 +69,18 @@ def decode_fields(frame: DataFrame, text: str, fields: Iterable[str] = MESSAGE_F
     null, a missing key or a bare ``NaN`` gives null. When the text is not one
     complete JSON object, every field is null and ``is_object`` is false.
     Only the requested fields are extracted, which keeps parsing cheap for
-    jobs that need a few of them. The parse runs once per row: it is its own
-    projection, below the per-field expressions.
+    jobs that need a few of them. The parse runs once per row.
     """
     fields, keep = tuple(fields), tuple(keep)
     schema = _payload_schema(fields)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
     parsed = frame.select(*keep, F.col(text), F.from_json(F.col(text), schema, options).alias("_j"))
+    # Filters on decoded fields (including the not-null filters Spark infers
+    # for joins) would otherwise be pushed below this projection with the
+    # parse inlined into them, parsing each message once per filter. A
+    # one-row generator keeps them above: a filter cannot move below the
+    # generator that produces the column it reads.
+    parsed = parsed.select(*keep, text, F.explode(F.array(F.col("_j"))).alias("_j"))
     checked = parsed.select(
         *keep, text, "_j", F.coalesce(is_json_object(F.col(text), F.col("_j")), F.lit(False)).alias("is_object")
     )

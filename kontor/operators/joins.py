@@ -20,12 +20,15 @@ def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return small.limit(limit + 1).count() <= limit
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
-
-    Beyond the limit the join falls back to a shuffle join, where adaptive
-    query execution can still split skewed partitions.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a lookup table ``small`` without a broadcast hint.
+
+    Spark broadcasts ``small`` when its size is below
+    ``spark.sql.autoBroadcastJoinThreshold``: at planning time from the
+    table's statistics, and again at run time under adaptive execution from
+    the measured size of the shuffled side. Beyond the threshold it stays a
+    shuffle join, where adaptive execution splits skewed partitions (such as
+    one very busy account). No hint forces a broadcast of a table whose
+    size was never checked, and no extra job is spent counting rows.
     """
-    if fits_broadcast(small, limit):
-        small = F.broadcast(small)
     return big.join(small, on, how)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.schemas import TOPIC_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,35 +16,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over all cores when its scan yields fewer tasks than cores.
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-distribute a frame over all cores when its scan yields fewer tasks than cores.
 
     A topic stored as a few large files can give fewer scan tasks than the
     cluster has cores; decoding JSON is the costly step, so it is worth one
-    shuffle of the raw bytes to decode in parallel. Frames that already have
-    enough partitions are returned as they are.
+    shuffle of the raw bytes to decode in parallel. Hashing on unique
+    ``keys`` places every row deterministically, so a retried task sees the
+    same rows. Frames that already have enough partitions are returned as
+    they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The stored transaction topic: one row per message with its envelope, spread for decoding."""
-    return spread(read_table(spark, root, "trans_messages"))
+    return spread(read_table(spark, root, "trans_messages"), ("topic", "partition", "offset"))
 
-
-def stream_stored_messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the stored topic table under ``root`` as a stream of files.
-
-    The files of the ``trans_messages`` table are picked up as they appear;
-    each trigger reads at most ``max_files_per_trigger`` new files.
-    """
-    reader = (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", "trans_messages.parquet")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)

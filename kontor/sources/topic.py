@@ -61,6 +61,16 @@ def file_topic_stream(
     return reader.load(path)
 
 
-def stored_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored ``trans_messages`` table under ``root`` read as a stream."""
-    return file_topic_stream(spark, root, glob="trans_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+def stored_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                        spread: bool = True) -> DataFrame:
+    """The stored ``trans_messages`` table under ``root`` read as a stream.
+
+    A stored topic file is read by one task per row group; with ``spread``
+    each micro-batch is hash-distributed on the message coordinates over all
+    cores before it is decoded. (A Kafka source gets the same effect from
+    its ``minPartitions`` option.)
+    """
+    stream = file_topic_stream(spark, root, glob="trans_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
+    return stream
