@@ -53,5 +53,7 @@ def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFram
         _misra_gries(column, counters), "item long, count long, is_total boolean"
     )
     merged = partial.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("is_total")).select(F.col("count").alias("total"))
-    return merged.where(~F.col("is_total")).drop("is_total").crossJoin(total)
+    # The total is one row, attached to every candidate by a broadcast join on a constant key.
+    total = merged.where(F.col("is_total")).select(F.lit(0).alias("_k"), F.col("count").alias("total"))
+    candidates = merged.where(~F.col("is_total")).drop("is_total").withColumn("_k", F.lit(0))
+    return candidates.join(F.broadcast(total), "_k").drop("_k")

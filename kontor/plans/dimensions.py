@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.dates import short_date
@@ -290,10 +290,10 @@ def loan_portfolio_by_status(spark: SparkSession, root: str) -> DataFrame:
         F.avg("duration").alias("mean_duration"),
         (F.sum("payments").cast("double") / F.count("payments")).alias("mean_payments"),
     )
-    total = loan.agg(F.count(F.lit(1)).alias("all_loans"))
-    return per.crossJoin(F.broadcast(total)).select(
-        "status", "loans", "amount", "mean_duration", "mean_payments",
-        (F.col("loans") / F.col("all_loans")).alias("share"),
+    # One row per status: the share is a window over that small table.
+    all_loans = F.sum("loans").over(Window.partitionBy())
+    return per.select(
+        "status", "loans", "amount", "mean_duration", "mean_payments", (F.col("loans") / all_loans).alias("share"),
     )
 
 

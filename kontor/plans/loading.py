@@ -140,3 +140,44 @@ LOAD_DIMENSIONS_SQL = " UNION ALL ".join(
     (SELECT count(*) FROM ({q})) AS rows_loaded"""
     for t, q in _loaded_sql().items()
 )
+
+
+def loaded_columns(spark: SparkSession, root: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """One source file with the loaded column names: no values changed, no rows dropped."""
+    return _renamed(read_source(spark, root, table, file_format), table)
+
+
+def load_district(spark: SparkSession, root: str) -> DataFrame:
+    """District file as loaded: A1, A2, A3 named district_id, district_name, region_name."""
+    return loaded_columns(spark, root, "district")
+
+
+def load_account(spark: SparkSession, root: str) -> DataFrame:
+    """Account file as loaded: the opening date column is named dt."""
+    return loaded_columns(spark, root, "account")
+
+
+def load_client(spark: SparkSession, root: str) -> DataFrame:
+    """Client file as loaded."""
+    return loaded_columns(spark, root, "client")
+
+
+def load_loan(spark: SparkSession, root: str) -> DataFrame:
+    """Loan file as loaded."""
+    return loaded_columns(spark, root, "loan")
+
+
+def load_dispo(spark: SparkSession, root: str) -> DataFrame:
+    """Disposition file as loaded."""
+    return loaded_columns(spark, root, "dispo")
+
+
+def load_card(spark: SparkSession, root: str) -> DataFrame:
+    """Card file as loaded."""
+    return loaded_columns(spark, root, "card")
+
+
+# Each source file with the loaded column names, in SQL.
+LOADED_COLUMNS_SQL: dict[str, str] = {
+    t: "SELECT " + ", ".join(f"{src} AS {dst}" for dst, src in LOAD_COLUMNS[t]) + f" FROM {t}" for t in LOAD_ORDER
+}

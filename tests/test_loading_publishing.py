@@ -113,3 +113,17 @@ def test_int_layout_writes_pipe_text_and_rejects_overflow(spark, root, scratch_d
     with pytest.raises(Exception):
         big.select(layout.to_int(F.col("x"), "x")).collect()
     assert [r[0] for r in big.where("x < 0").select(layout.to_int(F.col("x"), "x")).collect()] == [-10]
+
+
+def test_append_report_creates_then_appends_by_name(spark):
+    from kontor.sinks.tables import append_report
+
+    name = "kontor_test_report_append"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    a = spark.createDataFrame([(1, 10.0)], "transaction_month int, transaction_amount double")
+    append_report(a, name)
+    b = spark.createDataFrame([(20.0, 2)], "transaction_amount double, transaction_month int")
+    append_report(b, name)
+    rows = sorted(tuple(r) for r in spark.table(name).collect())
+    assert rows == [(1, 10.0), (2, 20.0)]
+    spark.sql(f"DROP TABLE {name}")
