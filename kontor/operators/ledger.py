@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.dates import short_date
+from kontor.streaming.locations import ensure_checkpoint_dir
+
+
+def distinct_bookings(trans: DataFrame) -> DataFrame:
+    """The distinct rows of the transaction file.
+
+    Rows that share a trans_id are exact copies, so one row per trans_id is
+    the set of distinct rows. De-duplicating on the key rather than on every
+    column lets Spark read only the columns a job uses.
+    """
+    return trans.dropDuplicates(["trans_id"])
 
 
 def booked(trans: DataFrame, base_year: int = 2000) -> DataFrame:
     """Distinct transaction rows with ``booking_date``, ``transaction_year`` and ``transaction_month``."""
     d = short_date(F.col("date"), base_year)
     return (
-        trans.distinct()
+        distinct_bookings(trans)
         .withColumn("booking_date", d)
         .withColumn("transaction_year", F.year("booking_date"))
         .withColumn("transaction_month", F.month("booking_date"))
@@ -58,13 +69,18 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float],
     group holding most rows is spread over many tasks; each row's rank is its
     rank inside its range partition plus the number of the group's rows in
     earlier partitions. Only one row per requested rank is kept.
+    The partitioned values are checkpointed once so that both uses agree.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
     # Null groups are real groups: carry a non-null stand-in key for joins.
     vals = vals.withColumn("gk", F.struct(F.col("g").isNull().alias("isnull"), F.col("g").alias("g")))
-    ranged = vals.repartitionByRange(n_parts, "g", "v").withColumn("pid", F.spark_partition_id())
+    # The range bounds come from a sample, so the partition id of a row is
+    # stored with it once (a reliable checkpoint) before both the per-partition
+    # ranks and the per-partition counts are taken from it.
+    ensure_checkpoint_dir(spark)
+    ranged = vals.repartitionByRange(n_parts, "g", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     part = Window.partitionBy("pid", "gk")
     local = ranged.withColumn("local_rank", F.row_number().over(part.orderBy("v"))).withColumn(
         "cnt", F.count(F.lit(1)).over(part)

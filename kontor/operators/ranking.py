@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kontor.streaming.locations import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
@@ -19,7 +21,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample: store each row's partition id once
+    # (reliable checkpoint) so that numbering and counting agree.
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     part = Window.partitionBy("_pid")
     local = ranged.withColumn("_local", F.row_number().over(part.orderBy(*order))).withColumn(
         "_cnt", F.count(F.lit(1)).over(part)

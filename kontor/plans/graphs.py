@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.operators.ledger import distinct_bookings
+
 from kontor.operators.graph import connected_components, pagerank
 from kontor.sources.tables import read_table
 
@@ -18,7 +20,7 @@ HOME_BANK = "HM"
 def in_bank_transfers(trans: DataFrame) -> DataFrame:
     """Distinct transaction rows to or from an account of this bank, with the partner id."""
     return (
-        trans.distinct()
+        distinct_bookings(trans)
         .where((F.col("bank") == HOME_BANK) & F.col("account").rlike(r"^[0-9]+$"))
         .withColumn("partner", F.col("account").try_cast("bigint"))
         .where(F.col("partner").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.enrich import account_districts, district_names
 from kontor.operators.joins import join_small
-from kontor.operators.ledger import booked, daily_flows, exact_quantiles, money_sum
+from kontor.operators.ledger import booked, daily_flows, distinct_bookings, exact_quantiles, money_sum
 from kontor.sources.tables import read_table
 
 # Booked transactions in SQL: distinct rows with the booking date read as 20yy.
@@ -468,12 +468,11 @@ FROM ({BOOKED_SQL}) WHERE booking_date IS NOT NULL AND balance < 0 GROUP BY acco
 
 def large_transaction_alerts(spark: SparkSession, root: str, threshold: str = "1000000.00") -> DataFrame:
     """Booked transactions at or above an amount threshold, with their account's district."""
-    big = (
-        read_table(spark, root, "trans")
-        .distinct()
-        .where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
-        .select("trans_id", "account_id", "date", "type", "operation", "amount")
-    )
+    # Copies of a row share its amount, so filtering before de-duplication keeps
+    # the same rows and lets the filter reach the Parquet scan.
+    big = distinct_bookings(
+        read_table(spark, root, "trans").where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
+    ).select("trans_id", "account_id", "date", "type", "operation", "amount")
     districts = read_table(spark, root, "account").select("account_id", "district_id").distinct()
     return big.join(districts, "account_id", "left").select(
         "trans_id", "account_id", "date", "type", "operation", "amount", "district_id"
@@ -491,7 +490,7 @@ WHERE t.amount >= 1000000.00
 def exact_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Nearest-rank median, 90th and 99th percentile of booked amount per operation."""
     q = exact_quantiles(
-        read_table(spark, root, "trans").distinct(), "operation", "amount",
+        distinct_bookings(read_table(spark, root, "trans")), "operation", "amount",
         {"p50": 0.5, "p90": 0.9, "p99": 0.99},
     )
     return q.select("operation", F.col("n").alias("rows"), "p50", "p90", "p99")
@@ -507,9 +506,7 @@ FROM (SELECT DISTINCT * FROM trans) WHERE amount IS NOT NULL GROUP BY operation
 def partner_bank_flows(spark: SparkSession, root: str) -> DataFrame:
     """Transfer count, volume, partner accounts and own accounts per partner bank and direction."""
     return (
-        read_table(spark, root, "trans")
-        .distinct()
-        .where(F.col("bank").isNotNull())
+        distinct_bookings(read_table(spark, root, "trans").where(F.col("bank").isNotNull()))
         .groupBy("bank", "type")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
