@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,49 @@ class ChangeLog:
         """All logged rows with their ``batch_id``."""
         return spark.read.option("basePath", self.path).parquet(self.path)
 
+    @property
+    def snapshots(self) -> str:
+        return self.path + "_snapshots"
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Batch id up to which the log has been folded into a snapshot, if any."""
+        try:
+            folded = spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None
+        return folded.agg(F.max("upto")).first()[0]
+
     def current(self, spark: SparkSession) -> DataFrame:
-        """The newest logged row of every key (null keys are keys too)."""
+        """The newest logged row of every key (null keys are keys too).
+
+        Reads the latest snapshot and only the batches logged after it, so
+        the cost stays bounded by the number of keys plus recent batches.
+        """
+        upto = self.latest_snapshot(spark)
         log = self.read(spark)
+        if upto is not None:
+            snap = spark.read.parquet(self.snapshots).where(F.col("upto") == upto).drop("upto")
+            log = log.where(F.col("batch_id") > upto).unionByName(snap.withColumn("batch_id", F.lit(upto)))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         newest = F.max_by(F.struct(*values), F.col("batch_id"))
         return log.groupBy(*self.keys).agg(newest.alias("v")).select(
             *self.keys, *[F.col("v." + c).alias(c) for c in values]
         )
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold all batches logged so far into a snapshot of current values.
+
+        The batch folders stay in place (replays still rewrite only their own
+        folder); later reads of ``current`` skip the folded batches. Returns
+        the batch id the snapshot covers.
+        """
+        upto = self.read(spark).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        snap = self.current(spark)
+        snap.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
+        return int(upto)
+
 
 def sum_of_deltas(log: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Fold a log of signed per-batch changes into current values per key."""

@@ -151,6 +151,14 @@ def current_reports(spark: SparkSession, where: Locations, reports: Iterable[str
     return reduce(DataFrame.unionByName, parts)
 
 
+def compact_reports(spark: SparkSession, where: Locations, reports: Iterable[str] = tuple(REFRESH)) -> dict[str, int | None]:
+    """Fold each report log into a snapshot so current views read a bounded number of rows.
+
+    Safe to run beside the running queries: they only add new batch folders.
+    """
+    return {report: where.log(report).compact(spark) for report in reports}
+
+
 def to_long(report: str, frame: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """One report in the long layout: report, key1, key2, transaction_count, value (+ ``carry``)."""
     none_s = F.lit(None).cast("string")

@@ -94,6 +94,11 @@ def test_replayed_batch_leaves_log_unchanged(spark, scratch_dir):
     assert before == after
     cur = {r["k"]: r["v"] for r in log.current(spark).collect()}
     assert cur == {"a": 5.0, None: 2.0}
+    # Folding the log into a snapshot keeps the current values; later batches still win.
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("b", 7.0)], "k string, v double"), 2)
+    cur = {r["k"]: r["v"] for r in log.current(spark).collect()}
+    assert cur == {"a": 5.0, None: 2.0, "b": 7.0}
 
 
 def test_failing_query_stops_job(spark, root, scratch_dir):
