@@ -4,7 +4,8 @@ Transactions reach accounts on ``account_id`` and, through the account's
 branch district, the clients living there and the district's names. The
 account table grows with the bank; the district table is a fixed list, and the
 per-district demographic weights are bounded by districts times demographic
-groups. Lookup sides are broadcast only after a row-count check.
+groups. Spark broadcasts a lookup side when its size is under the broadcast
+threshold; streams over a large account table can salt the account join.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_small
+from kontor.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_small, salted_join
 
 
 def account_districts(account: DataFrame) -> DataFrame:
@@ -31,13 +32,18 @@ def district_names(district: DataFrame) -> DataFrame:
     )
 
 
-def join_account(txn: DataFrame, accounts: DataFrame) -> DataFrame:
+def join_account(txn: DataFrame, accounts: DataFrame, salts: int = 1, salt_from: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of transactions to account rows on ``account_id``.
 
     Transactions with a null or unknown account drop out; an account listed
-    with two different rows gives two output rows.
+    with two different rows gives two output rows. ``salts`` > 1 splits each
+    account's transactions over that many tasks (hashing ``salt_from``), for
+    streams over an account table too large to broadcast.
     """
-    return join_small(txn.where(F.col("account_id").isNotNull()), accounts, "account_id")
+    txn = txn.where(F.col("account_id").isNotNull())
+    if salts > 1:
+        return salted_join(txn, accounts, "account_id", salts, salt_from)
+    return join_small(txn, accounts, "account_id")
 
 
 def join_district(txn: DataFrame, district: DataFrame) -> DataFrame:

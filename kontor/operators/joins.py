@@ -32,3 +32,21 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     size was never checked, and no extra job is spent counting rows.
     """
     return big.join(small, on, how)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int, salt_from: tuple[str, ...],
+                how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` that spreads every key of ``big`` over ``salts`` tasks.
+
+    Each ``big`` row gets a salt from a hash of its ``salt_from`` columns
+    (deterministic, so a retried task routes rows the same way); each
+    ``small`` row is copied once per salt. The join runs on (key, salt): one
+    very busy key is split ``salts`` ways at the cost of ``salts`` copies of
+    the lookup side. For streams, where adaptive skew handling does not
+    apply.
+    """
+    if salts <= 1:
+        return big.join(small, key, how)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salts)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -67,9 +67,11 @@ REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-def report_frame(report: str, source: DataFrame, account: DataFrame, client: DataFrame) -> DataFrame:
+def report_frame(report: str, source: DataFrame, account: DataFrame, client: DataFrame,
+                 account_salts: int = 1) -> DataFrame:
     """The running aggregate behind one report, over the topic ``source``."""
-    typed = typed_messages(source, keep=(), columns=REPORT_COLUMNS[report])
+    keep = ("partition", "offset") if account_salts > 1 else ()
+    typed = typed_messages(source, keep=keep, columns=REPORT_COLUMNS[report])
     if report == "monthly_trend":
         return ops.monthly_trend(typed)
     if report == "yearly_trend":
@@ -77,7 +79,7 @@ def report_frame(report: str, source: DataFrame, account: DataFrame, client: Dat
     if report == "ops_totals":
         return ops.ops_totals(typed)
     if report == "trans_by_age_gender":
-        return ops.trans_by_age_gender(typed, account, client)
+        return ops.trans_by_age_gender(typed, account, client, account_salts)
     raise ValueError(f"unknown report {report!r}")
 
 
@@ -90,17 +92,22 @@ def start_reports(
     reports: Iterable[str] = tuple(REFRESH),
     triggers: Mapping[str, str | None] | None = None,
     available_now: bool = False,
+    account_salts: int = 1,
 ) -> dict[str, StreamingQuery]:
     """Start one streaming query per report over the topic ``source``.
 
     ``account`` and ``client`` are static tables, read again by each
     micro-batch. ``available_now`` processes what is in the source and stops,
     for bounded runs; otherwise each report keeps its refresh trigger.
+    ``account_salts`` > 1 spreads each account's messages over that many
+    tasks in the demographic report's account join (for account tables too
+    large to broadcast, where one busy account would otherwise sit in one
+    task of every micro-batch).
     """
     started: dict[str, StreamingQuery] = {}
     try:
         for report in reports:
-            frame = report_frame(report, source, account, client)
+            frame = report_frame(report, source, account, client, account_salts)
             writer = (
                 frame.writeStream.outputMode("update")
                 .option("checkpointLocation", where.checkpoint(report))

@@ -88,3 +88,15 @@ def test_typing_edge_cases(spark):
 def test_century_is_a_parameter(spark):
     rows = typed_messages(_messages(spark, ['{"date": "930105"}']), base_year=1950).collect()
     assert rows[0]["transaction_year"] == 1993
+
+
+def test_salted_account_join_equals_plain_join(spark, root):
+    from kontor.operators.enrich import account_districts, join_account
+    from kontor.sources.tables import read_table
+
+    t = typed_messages(read_table(spark, root, "trans_messages"), columns=("account_id", "amount"))
+    acc = account_districts(read_table(spark, root, "account"))
+    plain = sorted(map(tuple, join_account(t, acc).select("partition", "offset", "district_id").collect()))
+    salted = sorted(map(tuple, join_account(t, acc, salts=7, salt_from=("partition", "offset"))
+                        .select("partition", "offset", "district_id").collect()))
+    assert plain == salted and plain

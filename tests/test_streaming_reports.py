@@ -120,3 +120,15 @@ def test_failing_query_stops_job(spark, root, scratch_dir):
 def test_stream_reports_job(spark, root):
     got = rs.stream_reports(spark, root)
     same(got, batch_long(spark, root))
+
+
+def test_salted_demographic_stream_equals_batch(spark, root, scratch_dir):
+    where = rs.Locations(tables=os.path.join(scratch_dir, "t"), checkpoints=os.path.join(scratch_dir, "c"))
+    os.makedirs(os.path.join(scratch_dir, "topic"))
+    shutil.copy(os.path.join(root, "trans_messages.parquet"), os.path.join(scratch_dir, "topic", "m.parquet"))
+    queries = rs.start_reports(spark, file_topic_stream(spark, os.path.join(scratch_dir, "topic")),
+                               read_table(spark, root, "account"), read_table(spark, root, "client"), where,
+                               reports=("trans_by_age_gender",), available_now=True, account_salts=5)
+    rs.await_reports(spark, queries)
+    same(rs.current_reports(spark, where, ("trans_by_age_gender",)),
+         rs.to_long("trans_by_age_gender", batch.trans_by_age_gender(spark, root)))
