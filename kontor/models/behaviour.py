@@ -37,9 +37,9 @@ def account_behaviour(spark: SparkSession, root: str) -> DataFrame:
         F.log1p(F.coalesce("credits", F.lit(0.0))).alias("log_credits"),
         F.log1p(F.coalesce("debits", F.lit(0.0))).alias("log_debits"),
         (F.coalesce("mean_balance", F.lit(0.0)) / 1000).alias("mean_balance_k"),
-        (F.col("card_ops") / F.col("transactions")).alias("card_share"),
-        (F.col("cash_ops") / F.col("transactions")).alias("cash_share"),
-        (F.col("negative_rows") / F.col("transactions")).alias("negative_share"),
+        F.try_divide("card_ops", "transactions").alias("card_share"),
+        F.try_divide("cash_ops", "transactions").alias("cash_share"),
+        F.try_divide("negative_rows", "transactions").alias("negative_share"),
         F.col("active_months").cast("double").alias("active_months"),
     )
 

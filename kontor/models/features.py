@@ -97,9 +97,10 @@ def loan_features(spark: SparkSession, root: str, loans: DataFrame) -> DataFrame
         F.col("last.balance").cast("double").alias("last_balance"),
         F.datediff("loan_date", "first_booking").cast("double").alias("history_days"),
         F.datediff("loan_date", "opened").cast("double").alias("account_age_days"),
-        (F.col("negative_rows") / F.col("n_trans")).alias("negative_share"),
+        F.try_divide("negative_rows", "n_trans").alias("negative_share"),
         (F.coalesce("credit_sum", F.lit(0.0)) - F.coalesce("debit_sum", F.lit(0.0))).alias("net_flow"),
-        (F.col("penalty_rows") / F.col("n_trans")).alias("penalty_share"),
-        (F.col("loan_payments") / (F.col("credit_sum") / F.col("active_months"))).alias("payment_to_monthly_credit"),
+        F.try_divide("penalty_rows", "n_trans").alias("penalty_share"),
+        F.try_divide(F.col("loan_payments"), F.try_divide("credit_sum", "active_months")).alias(
+            "payment_to_monthly_credit"),
     )
     return out.na.fill(0.0, [c for c in LOAN_FEATURES]).na.fill(0, [c for c in LOAN_FEATURES])
