@@ -36,6 +36,12 @@ REFRESH: dict[str, str | None] = {
     "ops_totals": None,
 }
 
+# State partitions of each report query. The reports have few keys (months,
+# years, operations, demographic groups) and aggregate partially before the
+# shuffle, so a few state partitions serve any input volume; the number is
+# fixed by the checkpoint at the first start.
+STATE_PARTITIONS = 4
+
 REPORT_KEYS: dict[str, tuple[str, ...]] = {
     "monthly_trend": ("transaction_month",),
     "yearly_trend": ("transaction_year",),
@@ -93,6 +99,7 @@ def start_reports(
     triggers: Mapping[str, str | None] | None = None,
     available_now: bool = False,
     account_salts: int = 1,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> dict[str, StreamingQuery]:
     """Start one streaming query per report over the topic ``source``.
 
@@ -120,7 +127,7 @@ def start_reports(
                 every = (triggers or REFRESH).get(report, REFRESH[report])
                 if every:
                     writer = writer.trigger(processingTime=every)
-            started[report] = writer.start()
+            started[report] = _start_with_partitions(spark, writer, state_partitions)
     except Exception:
         for q in started.values():
             q.stop()
@@ -128,6 +135,23 @@ def start_reports(
     return started
 
 
+def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query with ``partitions`` shuffle partitions, restoring the session setting after.
+
+    A query copies the session's settings when it starts; a restart from a
+    checkpoint keeps the partitions recorded there.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def await_reports(spark: SparkSession, queries: Mapping[str, StreamingQuery], timeout: float | None = None) -> None:
     """Wait for the report queries; if any fails, stop the rest and raise its error."""
     pending = dict(queries)
