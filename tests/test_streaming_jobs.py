@@ -82,3 +82,22 @@ def test_windowed_volume_across_batches(spark, root, con, scratch_dir):
     jobs._finish(jobs.update_log(jobs.window_account_counts(jobs.typed_messages(src)), log,
                                  os.path.join(scratch_dir, "ck")))
     assert_same(jobs.windows_from_accounts(log.current(spark)), con, jobs.WINDOWED_VOLUME_SQL)
+
+
+@pytest.mark.parametrize("name,frame,keys,view,sql", [
+    ("account_balance", lambda t: jobs.latest_balances(t), ["account_id"], lambda d: d, jobs.ACCOUNT_BALANCE_SQL),
+    ("first_deliveries", lambda t: jobs.first_deliveries(t), ["trans_id"], lambda d: d, jobs.FIRST_DELIVERIES_SQL),
+    ("daily_active", lambda t: jobs.day_account_counts(t), ["publish_day", "account_id"], jobs.days_from_accounts,
+     jobs.DAILY_ACTIVE_ACCOUNTS_SQL),
+])
+def test_keyed_streams_ignore_arrival_order_and_restarts(spark, root, con, scratch_dir, name, frame, keys, view, sql):
+    topic, paths = _pieces(root, scratch_dir, 4)
+    log = ChangeLog(os.path.join(scratch_dir, "log"), keys)
+    ck = os.path.join(scratch_dir, "ck")
+    # The newest pieces arrive first; a restart picks up the older ones.
+    for group in (paths[2:], paths[:2]):
+        for p in group:
+            os.link(p, os.path.join(topic, os.path.basename(p)))
+        src = file_topic_stream(spark, topic, max_files_per_trigger=1)
+        jobs._finish(jobs.update_log(frame(jobs.typed_messages(src)), log, ck))
+    assert_same(view(log.current(spark)), con, sql)
