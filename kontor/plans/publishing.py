@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kontor.operators.ranking import global_row_number
 from kontor.schemas import MESSAGE_FIELDS
 from kontor.sources.tables import read_table
+from kontor.streaming.locations import new_run
 
 
 def number_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -65,6 +66,14 @@ def publish_transactions(spark: SparkSession, root: str, n: int | None = None, s
     return draw_messages(trans, n if n is not None else trans.count(), seed)
 
 
+def publish_transactions_to_files(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                                  partitions: int = 6) -> DataFrame:
+    """Publish drawn messages to a fresh folder of topic files and return the stored envelope rows."""
+    folder = new_run(spark, "publish_transactions")
+    publish_to_files(publish_transactions(spark, root, n, seed), folder, partitions=partitions)
+    return spark.read.parquet(folder)
+
+
 def as_topic_rows(messages: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
     """Messages in the topic envelope: keyless, spread over ``partitions`` by draw id."""
     part = F.pmod(F.col("draw_id"), F.lit(partitions)).cast("int")

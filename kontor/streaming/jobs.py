@@ -66,6 +66,14 @@ def _finish(*queries) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def stream_topic_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Read the stored topic as a stream and land the raw envelope rows, exactly once."""
+    run = new_run(spark, "stream_topic_envelope")
+    source = stored_topic_stream(spark, root, spread=False)
+    _finish(append_files(source, run + "/table", run + "/checkpoint"))
+    return spark.read.parquet(run + "/table")
+
+
 def landed_messages(source: DataFrame) -> DataFrame:
     """Typed messages with their raw text and UTC publish date."""
     t = typed_messages(source, with_raw=True)
@@ -308,6 +316,10 @@ def stream_account_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The same results stated in SQL over the stored topic and dimension tables.
+TOPIC_ENVELOPE_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType FROM trans_messages
+"""
+
 LANDED_MESSAGES_SQL = f"""
 SELECT {", ".join('"' + c + '"' for c in LANDED_COLUMNS)} FROM ({TYPED_MESSAGES_SQL})
 """
