@@ -101,3 +101,8 @@ def test_keyed_streams_ignore_arrival_order_and_restarts(spark, root, con, scrat
         src = file_topic_stream(spark, topic, max_files_per_trigger=1)
         jobs._finish(jobs.update_log(frame(jobs.typed_messages(src)), log, ck))
     assert_same(view(log.current(spark)), con, sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_root, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd_root), duck(odd_root), sql)

@@ -132,3 +132,9 @@ def test_salted_demographic_stream_equals_batch(spark, root, scratch_dir):
     rs.await_reports(spark, queries)
     same(rs.current_reports(spark, where, ("trans_by_age_gender",)),
          rs.to_long("trans_by_age_gender", batch.trans_by_age_gender(spark, root)))
+
+
+def test_stream_reports_job_on_odd_rows(spark, odd_root):
+    from tests.oracle import assert_same, duck
+
+    assert_same(rs.stream_reports(spark, odd_root), duck(odd_root), rs.STREAM_REPORTS_SQL, rel=1e-9)
