@@ -11,13 +11,8 @@ re-delivered message always updates its key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from kontor.functions.dates import utc_day
 from kontor.functions.messages import typed_messages
@@ -153,90 +148,51 @@ def stream_dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     return log.current(spark)
 
 
-# State and output of the exactly-once monthly report, per trans_id.
-_DEDUP_STATE = T.StructType([
-    T.StructField("ts", T.LongType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("month", T.IntegerType()),
-    T.StructField("cents", T.LongType()),
-])
-_MONTH_DELTA = T.StructType([
-    T.StructField("transaction_month", T.IntegerType()), T.StructField("d_transactions", T.LongType()),
-    T.StructField("d_cents", T.LongType()), T.StructField("d_amounts", T.LongType()),
-])
-
-
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(batches), ignore_index=True)
-    best = frame.sort_values(["ts", "partition", "offset"]).iloc[0]
-    cand = (int(best["ts"]), int(best["partition"]), int(best["offset"]))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1], old[2]) <= cand:
-        return
-    month = None if pd.isna(best["month"]) else int(best["month"])
-    cents = None if pd.isna(best["cents"]) else int(best["cents"])
-    rows = [(month, 1, cents, 0 if cents is None else 1)]
-    if old is not None:
-        rows.append((old[3], -1, None if old[4] is None else -old[4], 0 if old[4] is None else -1))
-    state.update((cand[0], cand[1], cand[2], month, cents))
-    yield pd.DataFrame(rows, columns=["transaction_month", "d_transactions", "d_cents", "d_amounts"]).astype(
-        {"transaction_month": "Int32", "d_transactions": "int64", "d_cents": "Int64", "d_amounts": "int64"})
-
-
-def dedup_month_deltas(typed: DataFrame) -> DataFrame:
-    """Signed per-month changes as each trans_id's earliest message becomes known.
-
-    State per trans_id holds the message counted so far. When an earlier
-    message of the same id arrives, its old month loses one transaction and
-    the new month gains one, so the sum of all deltas always counts each id
-    once, with its earliest message.
-    """
-    staged = typed.where(F.col("trans_id").isNotNull()).select(
-        "trans_id",
-        F.unix_micros("timestamp").alias("ts"),
-        "partition",
-        "offset",
-        F.col("transaction_month").alias("month"),
-        (F.col("amount") * 100).cast("bigint").alias("cents"),
-    )
-    return staged.groupBy("trans_id").applyInPandasWithState(
-        _keep_first, _MONTH_DELTA, _DEDUP_STATE, "update", "NoTimeout"
+def dedup_monthly(current: DataFrame) -> DataFrame:
+    """Monthly count and amount over one row per trans_id (its earliest delivery)."""
+    return current.groupBy(F.month("transaction_date").alias("transaction_month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("double").alias("amount")
     )
 
 
-def monthly_from_deltas(log: DataFrame) -> DataFrame:
-    """Current exactly-once monthly report from the logged deltas."""
-    agg = log.groupBy("transaction_month").agg(
-        F.sum("d_transactions").alias("transactions"), F.sum("d_cents").alias("cents"),
-        F.sum("d_amounts").alias("amounts"),
-    )
-    return agg.where(F.col("transactions") > 0).select(
-        "transaction_month", "transactions",
-        F.when(F.col("amounts") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("double")).alias("amount"),
-    )
+def run_dedup_monthly(spark: SparkSession, source: DataFrame, run: str, available_now: bool = True,
+                      trigger: str | None = None) -> DataFrame:
+    """Exactly-once monthly report over the topic ``source``, with state and tables under ``run``.
 
+    The state store keeps the earliest delivery of every trans_id (one
+    streaming aggregate); each micro-batch upserts the changed ids into the
+    de-duplicated table and then rewrites the monthly report from that
+    table's current view, under the batch id (replay-safe). The report is
+    the newest batch folder.
+    """
+    dedup = ChangeLog(run + "/dedup", ["trans_id"])
+    report = run + "/report"
 
-def stream_dedup_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly count and amount counting each trans_id once, kept up to date from the topic."""
-    run = new_run(spark, "stream_dedup_monthly_trend")
-    deltas = ChangeLog(run + "/deltas", ["transaction_month"])
-    frame = dedup_month_deltas(typed_messages(stored_topic_stream(spark, root),
-                                              columns=("trans_id", "transaction_month", "amount")))
-    _finish(append_deltas(frame, deltas, run + "/checkpoint"))
-    return monthly_from_deltas(deltas.read(spark))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dedup.write_batch(batch, batch_id)
+        dedup_monthly(dedup.current(spark)).write.mode("overwrite").parquet(f"{report}/batch_id={int(batch_id)}")
 
+    typed = typed_messages(source, columns=("trans_id", *DEDUP_COLUMNS))
+    w = (first_deliveries(typed).writeStream.outputMode("update").option("checkpointLocation", run + "/checkpoint")
+         .foreachBatch(write))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    elif trigger:
+        w = w.trigger(processingTime=trigger)
+    _finish(w.start())
+    return latest_report(spark, report)
 
-def append_deltas(frame: DataFrame, log: ChangeLog, checkpoint: str):
-    """Write each batch's delta rows, reduced per key, under its batch id (replay-safe)."""
-    keys = log.keys
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        measures = [c for c in batch.columns if c not in keys]
-        log.write_batch(batch.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]), batch_id)
+def latest_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest batch folder of a report written as one full snapshot per batch."""
+    written = spark.read.parquet(path)
+    newest = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == newest).drop("batch_id")
 
-    return (
-        frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
+
+def stream_dedup_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count and amount counting each trans_id once, kept up to date from the topic."""
+    return run_dedup_monthly(spark, stored_topic_stream(spark, root), new_run(spark, "stream_dedup_monthly_trend"))
 
 
 def window_account_counts(typed: DataFrame, minutes: int = 10) -> DataFrame:

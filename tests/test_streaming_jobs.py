@@ -47,15 +47,14 @@ def _pieces(root, scratch_dir, n):
 
 def test_dedup_monthly_across_batches_and_restart(spark, root, con, scratch_dir):
     topic, paths = _pieces(root, scratch_dir, 6)
-    deltas = ChangeLog(os.path.join(scratch_dir, "deltas"), ["transaction_month"])
-    ck = os.path.join(scratch_dir, "ck")
+    run = os.path.join(scratch_dir, "run")
     # Later pieces are published first, so earlier-stamped deliveries arrive late.
     for group in (paths[3:], paths[:3]):
         for p in group:
             os.link(p, os.path.join(topic, os.path.basename(p)))
         src = file_topic_stream(spark, topic, max_files_per_trigger=1)
-        jobs._finish(jobs.append_deltas(jobs.dedup_month_deltas(jobs.typed_messages(src)), deltas, ck))
-    assert_same(jobs.monthly_from_deltas(deltas.read(spark)), con, jobs.DEDUP_MONTHLY_TREND_SQL)
+        got = jobs.run_dedup_monthly(spark, src, run)
+    assert_same(got, con, jobs.DEDUP_MONTHLY_TREND_SQL)
 
 
 def test_file_sink_lands_each_message_once_across_restart(spark, root, con, scratch_dir):
