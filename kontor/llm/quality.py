@@ -15,10 +15,8 @@ from __future__ import annotations
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
@@ -33,6 +31,9 @@ ROUNDS = 3
 SURE = 0.95
 KEEP = 0.5  # documents with a lower score are rejected
 FEATURES = 2**16
+STEPS = 2_500
+BATCH = 128
+SHRINK = 0.0002
 
 LETTERS = bytes(b for b in range(256) if chr(b).isascii() and chr(b).isalnum() or b >= 0x80)
 NO_CAPITALS = bytes(b for b in range(256) if not 0x41 <= b <= 0x5A)
@@ -80,61 +81,93 @@ def good(quality: str = "quality", toxic: str = "toxic") -> Column:
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Both views of a sample of documents, with their ``label``, and ``held`` for every fifth."""
-    def vectors(text, lang, source, n_chars):
+    def indexes(text, lang, source, n_chars):
         return pa.StructArray.from_arrays(
             [pa.array(x, pa.list_(pa.int32())) for x in views(text, lang, source, n_chars)], names=["text", "page"])
 
-    indexes = F.arrow_udf(vectors, StructType([StructField(x, ArrayType(IntegerType())) for x in ("text", "page")]))
-    sparse = F.udf(lambda at: SparseVector(FEATURES, at, [1.0] * len(at)), VectorUDT())
+    found = F.arrow_udf(indexes, StructType([StructField(x, ArrayType(IntegerType())) for x in ("text", "page")]))
     # A document with conflicting labels counts as bad.
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(good()).alias("label")).where(
         "label is not null")
     order = F.xxhash64("doc_id")
-    some = known.orderBy(order, "doc_id").limit(LABELLED)
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    some = known.join(ids, "doc_id", "left_semi").orderBy(order, "doc_id").limit(LABELLED)
     others = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(UNLABELLED)
     sample = some.unionByName(others.withColumn("label", F.lit(None).cast("double")))
-    # Two columns of vectors from one pass over the sampled texts.
-    found = stored(docs.select("doc_id", "text", "lang", "source", "n_chars").join(sample, "doc_id").select(
-        "doc_id", "label", indexes("text", "lang", "source", F.col("n_chars").cast("long")).alias("at")), "features")
-    return found.select(
-        "label", (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0).alias("held"),
-        sparse("at.text").alias("text"), sparse("at.page").alias("page"))
+    return docs.select("doc_id", "text", "lang", "source", "n_chars").join(sample, "doc_id").select(
+        "doc_id", "label", (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0).alias("held"),
+        found("text", "lang", "source", F.col("n_chars").cast("long")).alias("at")).select(
+        "doc_id", "label", "held", "at.text", "at.page")
 
 
-def fitted(rows: DataFrame, view: str, label: Column):
-    return LogisticRegression(
-        featuresCol=view, labelCol="target", maxIter=30, regParam=0.002, elasticNetParam=0.9, standardization=False,
-        rawPredictionCol=f"{view}_odds", probabilityCol=f"{view}_share", predictionCol=f"{view}_guess").fit(
-        rows.withColumn("target", label).where("target is not null"))
+def odds(rows: list[np.ndarray], weights: np.ndarray, offset: float) -> np.ndarray:
+    return np.array([weights[at].sum() for at in rows]) + offset
 
 
-def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> dict | None:
-    """Weights, offset and calibration of each view; None without both kinds of labels."""
-    rows = stored(training_rows(docs, labels).repartition(8), "training")
-    kinds = {(r.held, r.label) for r in rows.where("label is not null").select("held", "label").distinct().collect()}
-    if len(kinds) < 4:
-        return None
-    learn, held = rows.where("not (held and label is not null)"), rows.where("held and label is not null")
-    marked, targets = learn, {"text": F.col("label"), "page": F.col("label")}
+def fitted(rows: list[np.ndarray], targets: np.ndarray, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Weights and offset of a logistic regression; those of features that tell little are 0.
+
+    Adaptive gradient steps over small batches, each followed by shrinking the weights.
+    """
+    weights, sizes = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)  # the last weight is the offset
+    random = np.random.default_rng(seed)
+    for _ in range(-(-STEPS * BATCH // len(rows))):
+        for batch in np.array_split(random.permutation(len(rows)), -(-len(rows) // BATCH)):
+            at = np.concatenate([np.append(rows[k], FEATURES) for k in batch])
+            owner = np.repeat(np.arange(len(batch)), [len(rows[k]) + 1 for k in batch])
+            guess = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[at]), -30, 30)))
+            slope = np.bincount(at, (guess - targets[batch])[owner], FEATURES + 1) / len(batch)
+            sizes += slope**2
+            step = 0.1 / np.sqrt(sizes)
+            weights = np.where(slope != 0, weights - step * slope, weights)
+            seen = np.sign(weights) * np.maximum(np.abs(weights) - step * SHRINK, 0)
+            weights[:-1] = np.where(slope != 0, seen, weights)[:-1]
+    return weights[:-1], float(weights[-1])
+
+
+def calibrated(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn scores into log odds, by Newton's method with a light pull to 0."""
+    inputs, found = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
+    for _ in range(25):
+        guess = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
+        bend = (inputs * (guess * (1 - guess))[:, None]).T @ inputs + 0.1 * np.eye(2)
+        found = found - np.linalg.solve(bend, inputs.T @ (guess - labels) + 0.1 * found)
+    return max(0.0, float(found[0])), float(found[1])
+
+
+def co_train(rows: pd.DataFrame, rounds: int) -> pd.DataFrame:
+    """One row with ``prior`` and both views' calibrated weights; none without both kinds of labels."""
+    label, held = rows["label"].to_numpy(float), rows["held"].to_numpy(bool)
+    known = ~np.isnan(label)
+    test = held & known
+    if any(len(np.unique(label[x])) < 2 for x in (test, known & ~held)):
+        return pd.DataFrame({"prior": [], "text": [], "page": []})
+    marks = {view: np.where(test, np.nan, label) for view in ("text", "page")}
     for _ in range(rounds):
-        models = {view: fitted(marked, view, target) for view, target in targets.items()}
-        marked = learn
+        models, sure = {}, {}
         for view, other in (("text", "page"), ("page", "text")):
-            marked = models[view].transform(marked)
-            share = vector_to_array(f"{view}_share")[1]
-            targets[other] = F.coalesce("label", F.when(share >= SURE, 1.0).when(share <= 1 - SURE, 0.0))
-        marked = marked.select("text", "page", *(target.alias(f"for_{view}") for view, target in targets.items()))
-        targets = {view: F.col(f"for_{view}") for view in targets}
-    share = held.agg(F.avg("label")).first()[0]
-    found = {"prior": float(np.log(share / (1 - share)))}
-    for view, model in models.items():
-        scaled = LogisticRegression(featuresCol="odds", labelCol="label", regParam=0.001).fit(
-            model.transform(held).select("label", array_to_vector(F.slice(
-                vector_to_array(f"{view}_odds"), 2, 1)).alias("odds")))
-        slope = max(0.0, float(scaled.coefficients[0]))
-        found[view] = (model.coefficients.toArray() * slope, model.intercept * slope + scaled.intercept)
-    return found
+            learn = np.flatnonzero(~np.isnan(marks[view]))
+            views = rows[view].to_numpy()
+            models[view] = fitted([views[k] for k in learn], marks[view][learn])
+            share = 1 / (1 + np.exp(-odds(views, *models[view])))
+            sure[other] = np.where(share >= SURE, 1.0, np.where(share <= 1 - SURE, 0.0, np.nan))
+        marks = {view: np.where(known, np.where(test, np.nan, label), sure[view]) for view in marks}
+    share = label[test].mean()
+    found = {"prior": np.log(share / (1 - share))}
+    for view, (weights, offset) in models.items():
+        slope, base = calibrated(odds(rows[view].to_numpy()[test], weights, offset), label[test])
+        found[view] = np.append(weights * slope, offset * slope + base)
+    return pd.DataFrame([found])
+
+
+def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> dict | None:
+    """Calibrated weights of each view, the offset last; None without both kinds of labels.
+
+    The sample has a fixed size, so one task can learn from it.
+    """
+    found = stored(training_rows(docs, labels), "training").groupBy().applyInPandas(
+        lambda rows: co_train(rows.sort_values("doc_id"), rounds), "prior double, text array<double>, page array<double>").first()
+    return found and {"prior": found.prior, "text": np.array(found.text), "page": np.array(found.page)}
 
 
 def quality_score(docs: DataFrame, found: dict | None) -> Column:
@@ -146,9 +179,8 @@ def quality_score(docs: DataFrame, found: dict | None) -> Column:
     def score(text, lang, source, n_chars):
         found = shared.value
         total = np.full(len(text), -found["prior"])
-        for (weights, offset), rows in zip(
-                (found["text"], found["page"]), views(text, lang, source, n_chars), strict=True):
-            total += [weights[at].sum() + offset for at in rows]
+        for weights, rows in zip((found["text"], found["page"]), views(text, lang, source, n_chars), strict=True):
+            total += odds(rows, weights, weights[-1])
         return pa.array(1 / (1 + np.exp(-total)))
 
     return F.arrow_udf(score, DoubleType())("text", "lang", "source", F.col("n_chars").cast("long"))
