@@ -109,7 +109,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose texts align well enough."""
+    """The classes of those pairs (``a``, ``b``) whose texts align well enough: ``a_class`` and ``b_class``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple = (None, None)  # a leader's rows often come one after another
         for batch in batches:
@@ -119,12 +119,12 @@ def similar_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataF
                     known = right, shingles(np.frombuffer(right, np.uint32), SHINGLE)
                 keep.append(aligned_similarity(
                     shingles(np.frombuffer(left, np.uint32), SHINGLE), known[1], threshold) >= threshold)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a_class", "b_class"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.join(words.select(F.col("doc_id").alias("a"), F.col("words").alias("a_words")), "a").join(
         words.select(F.col("doc_id").alias("b"), F.col("words").alias("b_words")), "b").select(
-        "a", "b", "a_words", "b_words").mapInArrow(compare, f"a {kind}, b {kind}")
+        "a_class", "b_class", "a_words", "b_words").mapInArrow(compare, f"a_class {kind}, b_class {kind}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -148,20 +148,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "candidate_words")
 
     classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
-    links, turn = None, 0
+    turn = 0
     while True:
         # Another leader each time, and in each group: its smallest member under a new random order.
         placed = members.join(classes, "doc_id")
         leader = placed.groupBy("key").agg(F.min(F.struct(
             F.xxhash64("doc_id", "key", F.lit(turn)) if turn else F.lit(0), "doc_id", "class_id")).alias("leader"))
         pairs = placed.join(leader, "key").where("class_id != leader.class_id").select(
-            F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b")).distinct()
+            F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"),
+            F.col("class_id").alias("a_class"), F.col("leader.class_id").alias("b_class")).distinct()
         found = stored(similar_pairs(pairs, words, threshold), "near_links")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        classes = stored(connected_components(links, members.select(F.col("doc_id").alias("a")).distinct()).select(
-            F.col("node").alias("doc_id"), F.col("component").alias("class_id")), "near_classes")
+        joined = connected_components(found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+        classes = stored(classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
+            "doc_id", F.coalesce("component", "class_id").alias("class_id")), "near_classes")
         turn += 1
     first_class = classes.select(F.col("doc_id").alias("first"), "class_id")
     found = texts.select("doc_id", "first").join(first_class, "first", "left").groupBy("doc_id").agg(
