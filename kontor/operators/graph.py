@@ -40,6 +40,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(to_members.unionByName(to_self))
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets; one aggregate instead of a comparison row by row."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), *(F.sum(F.xxhash64("a", "b", F.lit(k)).cast("decimal(38,0)")) for k in range(2))).first())
+
+
 def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -50,12 +56,13 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
     edges = _both_ways(pairs).checkpoint()
+    before = _digest(edges)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        after = _digest(edges)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     all_nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
@@ -102,4 +109,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         ranks = nxt.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("node", "rank")
