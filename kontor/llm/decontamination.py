@@ -59,10 +59,10 @@ def read_phrases(benchmark: DataFrame, window: int) -> TestPhrases:
     return TestPhrases(items, window)
 
 
-def build_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
+def build_index(docs: DataFrame, terms: dict[bytes, int], gap: int) -> DataFrame:
     """One row per segment: its documents and the postings of ``terms``.
 
-    ``starts`` has each document's first position, with one free position
+    ``starts`` has each document's first position, with ``gap`` free positions
     between documents; ``positions`` lists the postings term by term, and
     ``counts`` how many belong to each of ``found_terms``.
     """
@@ -71,7 +71,7 @@ def build_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
 
     def segment(ids: list, lengths: list[int], places: list[np.ndarray], numbers: list[np.ndarray]) -> pa.RecordBatch:
-        starts = np.cumsum([0, *[n + 1 for n in lengths]])[:-1]
+        starts = np.cumsum([0, *[n + gap for n in lengths]])[:-1]
         position = np.concatenate([p + s for p, s in zip(places, starts, strict=True)]).astype(np.int32)
         number = np.concatenate(numbers)
         order = np.argsort(number, kind="stable")
@@ -138,7 +138,7 @@ def find_test_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     null id marks words as hit but isn't listed.
     """
     phrases = read_phrases(benchmark, window)
-    index = stored(build_index(docs, phrases.terms), "postings")
+    index = stored(build_index(docs, phrases.terms, 2 * slack + 1), "postings")
     counts = np.zeros(len(phrases.terms) + 1, np.int64)
     # As many rows as the test items have distinct words, which is bounded above.
     for term, count in index.select(F.explode(F.arrays_zip("found_terms", "counts"))).groupBy(
@@ -173,10 +173,8 @@ def find_test_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                         np.add.at(hit, same, 1)
                         np.add.at(hit, same + width, -1)
                         for of, at in ((exact, same), (moved, close)):
-                            # A near match may not reach over its document's ends.
-                            doc = np.searchsorted(starts, at, "right") - 1
-                            inside = (doc >= 0) & (at + width <= starts[doc] + lengths[doc])
-                            for d in np.unique(doc[inside]):
+                            # The gap keeps near matches within the document of their rarest word.
+                            for d in np.unique(np.searchsorted(starts, at + orders[k][0], "right") - 1):
                                 of[d].add(item)
                 inside = np.concatenate([[0], np.cumsum(np.cumsum(hit) > 0)])
                 ids = column["doc_ids"]

@@ -141,7 +141,7 @@ def co_train(rows: pd.DataFrame, rounds: int) -> pd.DataFrame:
     known = ~np.isnan(label)
     test = held & known
     if any(len(np.unique(label[x])) < 2 for x in (test, known & ~held)):
-        return pd.DataFrame({"prior": [], "text": [], "page": []})
+        return pd.DataFrame({"prior": [], "text": [], "page": []}, dtype=object)
     marks = {view: np.where(test, np.nan, label) for view in ("text", "page")}
     for _ in range(rounds):
         models, sure = {}, {}
