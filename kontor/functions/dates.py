@@ -13,7 +13,7 @@ def short_date(text: Column, base_year: int = 2000) -> Column:
     the hundred years starting at ``base_year``: the default 2000 reads ``93``
     as 2093, as the original streaming job did; 1950 reads it as 1993.
     """
-    six = text.rlike(r"^[0-9]{6}$")
+    six = text.rlike(r"^[0-9]{6}\z")
     yy = F.substring(text, 1, 2).cast("int")
     year = F.lit(base_year) + F.pmod(yy - F.lit(base_year % 100), F.lit(100))
     full = F.concat(F.lpad(year.cast("string"), 4, "0"), F.substring(text, 3, 4))

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from kontor.functions.dates import short_date
 from kontor.schemas import MESSAGE_FIELDS, MONEY
 
-_CORRUPT = "_corrupt_record"
+# Spark's JSON reader takes these bare tokens for numbers; only NaN is part of the topic's format.
+_INFINITE = r'(?<!\\)"\s*:\s*[-+]?(?:Infinity|INF)\s*[,}]'
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -30,21 +31,16 @@ def value_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def _payload_schema(fields: Iterable[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
+def _payload(text: Column, fields: Iterable[str]) -> Column:
+    """The text parsed as the elements of an array: one element for one JSON object, else none, several or null."""
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {
+        "mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is one complete JSON object (bare NaN allowed)."""
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
-    )
+    return (F.size(parsed) == 1) & text.rlike(r"^\s*\{") & ~text.rlike(_INFINITE)
 
 
 def _field_text(text: Column, got: Column, name: str) -> Column:
@@ -55,7 +51,8 @@ def _field_text(text: Column, got: Column, name: str) -> Column:
     return (
         # A bare NaN token comes back as the five characters "NaN".
         F.when(got == '"NaN"', F.lit(None).cast("string"))
-        .when(got.rlike(r"^-?[0-9]+[.eE]"), F.coalesce(F.nullif(written, F.lit("")), got))
+        # The same key inside a nested value may come first; its number then differs.
+        .when(got.rlike(r"^-?[0-9]+[.eE]") & (written.try_cast("double") == got.try_cast("double")), written)
         .otherwise(got)
     )
 
@@ -72,9 +69,7 @@ def decode_fields(frame: DataFrame, text: str, fields: Iterable[str] = MESSAGE_F
     jobs that need a few of them. The parse runs once per row.
     """
     fields, keep = tuple(fields), tuple(keep)
-    schema = _payload_schema(fields)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
-    parsed = frame.select(*keep, F.col(text), F.from_json(F.col(text), schema, options).alias("_j"))
+    parsed = frame.select(*keep, F.col(text), _payload(F.col(text), fields).alias("_j"))
     # Filters on decoded fields (including the not-null filters Spark infers
     # for joins) would otherwise be pushed below this projection with the
     # parse inlined into them, parsing each message once per filter. A
@@ -85,22 +80,12 @@ def decode_fields(frame: DataFrame, text: str, fields: Iterable[str] = MESSAGE_F
         *keep, text, "_j", F.coalesce(is_json_object(F.col(text), F.col("_j")), F.lit(False)).alias("is_object")
     )
     cols = [
-        F.when(F.col("is_object"), _field_text(F.col(text), F.col("_j." + name), name)).alias(name)
+        F.when(F.col("is_object"), _field_text(F.col(text), F.get("_j", F.lit(0))[name], name)).alias(name)
         for name in fields
     ]
     return checked.select(*keep, text, *cols, "is_object")
 
 
-def parse_payload(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column:
-    """The decoded fields and ``is_object`` as one struct column (for use inside a select)."""
-    fields = tuple(fields)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
-    parsed = F.from_json(text, _payload_schema(fields), options)
-    whole = F.coalesce(is_json_object(text, parsed), F.lit(False))
-    cols = [F.when(whole, _field_text(text, parsed[name], name)).alias(name) for name in fields]
-    return F.struct(*cols, whole.alias("is_object"))
-
-
 def decode_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Lift the ten payload fields of each message to text columns.
 
@@ -114,7 +99,7 @@ def decode_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "of
 
 def whole_number(text: Column) -> Column:
     """Text of a whole number (optional sign, digits only) within 64 bits, else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def money(text: Column) -> Column:

@@ -473,8 +473,8 @@ def large_transaction_alerts(spark: SparkSession, root: str, threshold: str = "1
     big = distinct_bookings(
         read_table(spark, root, "trans").where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
     ).select("trans_id", "account_id", "date", "type", "operation", "amount")
-    districts = read_table(spark, root, "account").select("account_id", "district_id").distinct()
-    return big.join(districts, "account_id", "left").select(
+    # An account that also has a real district gives no row for a missing one.
+    return big.join(account_districts(read_table(spark, root, "account")), "account_id", "left").select(
         "trans_id", "account_id", "date", "type", "operation", "amount", "district_id"
     )
 

@@ -61,16 +61,17 @@ def draw_messages(trans: DataFrame, n: int, seed: int, start: dt.datetime | None
 
 
 def publish_transactions(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """Draw messages from the transaction file under ``root``; by default as many as it has rows."""
-    trans = read_table(spark, root, "trans")
-    return draw_messages(trans, n if n is not None else trans.count(), seed)
+    """Publish drawn messages to a fresh folder of message files and return them as stored."""
+    stored = publish_transactions_to_files(spark, root, n, seed, partitions=1)
+    return stored.select(F.col("offset").alias("draw_id"), "value", F.col("timestamp").alias("published_at"))
 
 
 def publish_transactions_to_files(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
                                   partitions: int = 6) -> DataFrame:
-    """Publish drawn messages to a fresh folder of topic files and return the stored envelope rows."""
+    """Publish drawn messages, by default as many as the transaction file has rows, and return the stored envelope rows."""
+    trans = read_table(spark, root, "trans")
     folder = new_run(spark, "publish_transactions")
-    publish_to_files(publish_transactions(spark, root, n, seed), folder, partitions=partitions)
+    publish_to_files(draw_messages(trans, n if n is not None else trans.count(), seed), folder, partitions=partitions)
     return spark.read.parquet(folder)
 
 

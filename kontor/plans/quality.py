@@ -18,6 +18,7 @@ from kontor.operators.sketches import frequent_items
 from kontor.plans.ledger import BOOKED_SQL
 from kontor.plans.messages import TYPED_MESSAGES_SQL
 from kontor.sources.tables import read_messages, read_table
+from kontor.streaming.locations import new_run
 
 # Messages per block of offsets in the late-stamp scan.
 OFFSET_BLOCK = 1 << 16
@@ -32,9 +33,10 @@ def validated(messages: DataFrame, account: DataFrame) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Messages failing validation, each with its first failed rule and raw text."""
-    v = validated(read_messages(spark, root), read_table(spark, root, "account"))
-    return v.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_value")
+    """Store passing and failing messages apart and return the failing ones, with the first failed rule and raw text."""
+    folder = new_run(spark, "quarantine_messages")
+    split_validated(spark, root, folder + "/clean", folder + "/quarantine")
+    return spark.read.parquet(folder + "/quarantine")
 
 
 def split_validated(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> dict[str, int]:

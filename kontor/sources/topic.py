@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.schemas import TOPIC_SCHEMA
+from kontor.sources.tables import table_path
 
 
 def kafka_topic_stream(
@@ -70,7 +71,9 @@ def stored_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     cores before it is decoded. (A Kafka source gets the same effect from
     its ``minPartitions`` option.)
     """
-    stream = file_topic_stream(spark, root, glob="trans_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+    # Streams list what a path pattern matches, so one file and a folder of part files both work.
+    path = table_path(root, "trans_messages")
+    stream = file_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
     return stream

@@ -106,8 +106,7 @@ def large_message_alerts(source: DataFrame, account: DataFrame, threshold: str =
     """An alert per message (and district of its account) whose amount reaches ``threshold``."""
     t = typed_messages(source, columns=("trans_id", "account_id", "amount")).where(
         F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
-    districts = account.select("account_id", "district_id").distinct()
-    return t.join(districts, "account_id", "left").select(
+    return t.join(account_districts(account), "account_id", "left").select(
         "partition", "offset", "timestamp", "trans_id", "account_id", "amount", "district_id"
     )
 

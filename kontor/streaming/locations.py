@@ -11,8 +11,7 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state.
 
     ``spark.checkpoint.dir`` when the session names one, else the context's
-    checkpoint folder, else a folder under the SQL warehouse; all three are
-    shared storage on a cluster.
+    checkpoint folder. Without either there is no folder known to be shared.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -20,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     ctx = spark.sparkContext.getCheckpointDir()
     if ctx:
         return ctx.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kontor_state"
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def new_run(spark: SparkSession, job: str) -> str:
