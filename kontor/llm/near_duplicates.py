@@ -157,8 +157,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         pairs = placed.join(leader, "key").where("class_id != leader.class_id").select(
             F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"),
             F.col("class_id").alias("a_class"), F.col("leader.class_id").alias("b_class")).distinct()
+        if turn == 0:
+            # One comparison each joins most of a large group, which the full turns then skip.
+            pairs = pairs.groupBy("a").agg(F.min(F.struct("b", "a_class", "b_class")).alias("x")).select("a", "x.*")
         found = stored(similar_pairs(pairs, words, threshold), "near_links")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
         joined = connected_components(found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
         classes = stored(classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
