@@ -8,8 +8,8 @@ edited one. Texts that agree on one of several sketches are candidates, and a
 banded alignment of their shingles decides.
 
 A group of candidates is never paired off among itself. Its members are compared
-with one leader; as long as that finds links, members that are still in another
-class than a newly drawn leader are compared again.
+with one leader, then with a few newly drawn ones at a time, unless they are in
+the same class already. This ends when new leaders find no link any more.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 16  # a pair at the threshold agrees on none with a probability of about 2 in 100,000
 SKETCH_SHINGLES = 3
+LEADERS = 3  # drawn in each group at a time
 
 
 def sketch_keys(found: np.ndarray, sketches: int = SKETCHES, size: int = SKETCH_SHINGLES) -> list[int]:
@@ -144,19 +145,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     keys = texts.where("doc_id = first").select("doc_id", F.explode("keys").alias("key")).distinct()
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(keys.join(shared, "key"), "candidates")
-    words = stored(numbered(docs.select("doc_id", "text").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "candidate_words")
+    classes = stored(members.select("doc_id", F.col("doc_id").alias("class_id")).distinct(), "near_classes")
+    words = stored(numbered(docs.select("doc_id", "text").where("text is not null").join(
+        classes, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("words").alias("words")), "candidate_words")
 
-    classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
     turn = 0
     while True:
-        # Another leader each time, and in each group: its smallest member under a new random order.
+        # A leader is the smallest member of its group, later the smallest under a new random order.
         placed = members.join(classes, "doc_id")
-        leader = placed.groupBy("key").agg(F.min(F.struct(
-            F.xxhash64("doc_id", "key", F.lit(turn)) if turn else F.lit(0), "doc_id", "class_id")).alias("leader"))
-        pairs = placed.join(leader, "key").where("class_id != leader.class_id").select(
-            F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"),
-            F.col("class_id").alias("a_class"), F.col("leader.class_id").alias("b_class")).distinct()
+        orders = [F.xxhash64("doc_id", "key", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0)]
+        leaders = placed.groupBy("key").agg(F.array(*(
+            F.min(F.struct(order.alias("order"), "doc_id", "class_id")) for order in orders)).alias("leaders"))
+        pairs = placed.join(leaders, "key").select(
+            F.col("doc_id").alias("a"), F.col("class_id").alias("a_class"), F.explode("leaders").alias("leader")).where(
+            "a_class != leader.class_id").select(
+            "a", F.col("leader.doc_id").alias("b"), "a_class", F.col("leader.class_id").alias("b_class")).distinct()
         if turn == 0:
             # One comparison each joins most of a large group, which the full turns then skip.
             pairs = pairs.groupBy("a").agg(F.min(F.struct("b", "a_class", "b_class")).alias("x")).select("a", "x.*")
