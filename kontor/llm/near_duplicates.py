@@ -7,9 +7,11 @@ order, so it follows edit similarity: a reordered text agrees less than an
 edited one. Texts that agree on one of several sketches are candidates, and a
 banded alignment of their shingles decides.
 
-A group of candidates is never paired off among itself. Its members are compared
-with one leader, then with a few newly drawn ones at a time, unless they are in
-the same class already. This ends when new leaders find no link any more.
+Members of a group of candidates are first compared with their leaders, which
+joins most near-copies cheaply. What is left in different classes is then
+compared in full: small groups pair by pair, large ones where two texts share
+one of their rarest shingles, as any two similar enough must. Text that a whole
+group has in common is not rare, so it pairs nobody off.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm.storage import stored
@@ -32,7 +34,9 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 16  # a pair at the threshold agrees on none with a probability of about 2 in 100,000
 SKETCH_SHINGLES = 3
-LEADERS = 3  # drawn in each group at a time
+TURNS = 2  # with a leader in each group, before the rest is compared in full
+SMALL_GROUP = 16  # members; each meets at most so many others
+SLOTS = 2**20  # counters of shingles, which several may share
 
 
 def sketch_keys(found: np.ndarray, sketches: int = SKETCHES, size: int = SKETCH_SHINGLES) -> list[int]:
@@ -128,6 +132,108 @@ def similar_pairs(pairs: DataFrame, words: DataFrame, threshold: float) -> DataF
         "a_class", "b_class", "a_words", "b_words").mapInArrow(compare, f"a_class {kind}, b_class {kind}").distinct()
 
 
+def leader_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Members of each group with this turn's leader, where their classes differ."""
+    # A leader is the smallest member of its group, later the smallest under a random order.
+    order = F.xxhash64("doc_id", "key", F.lit(turn)) if turn else F.lit(0)
+    leaders = placed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "class_id")).alias("leader"))
+    pairs = placed.join(leaders, "key").where("class_id != leader.class_id").select(
+        F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"),
+        F.col("class_id").alias("a_class"), F.col("leader.class_id").alias("b_class")).distinct()
+    if turn:
+        return pairs
+    # One comparison each joins most of a large group, which the next turn then skips.
+    return pairs.groupBy("a").agg(F.min(F.struct("b", "a_class", "b_class")).alias("x")).select("a", "x.*")
+
+
+def shingle_counts(words: DataFrame) -> np.ndarray:
+    """How many of the texts' shingles fall into each of ``SLOTS`` slots; 0 where it is only one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for packed in batch["words"].to_pylist():
+                total += np.bincount(
+                    (shingles(np.frombuffer(packed, np.uint32), SHINGLE) % SLOTS).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    found = words.select("words").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
+        F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(words: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, of which two texts similar enough share one.
+
+    ``place`` counts a text's ``size`` shingles from the rarest. Of two similar
+    texts, the shorter has a common one among those marked ``short``, and the
+    longer among all rows. This holds for any order of shingles that is the same
+    for all texts, so the counts may be rough.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(shingle_counts(words))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in batches:
+            for row, packed in enumerate(batch["words"].to_pylist()):
+                found = shingles(np.frombuffer(packed, np.uint32), SHINGLE)
+                size = len(found)
+                kept = size - int(np.ceil(threshold * size - 1e-6)) + 1
+                short = size - int(np.ceil(2 * threshold / (1 + threshold) * size - 1e-6)) + 1
+                rarest = found[np.lexsort((found, counts[found % SLOTS]))[:kept]]
+                place = np.arange(len(rarest), dtype=np.int32)
+                same = pa.array(np.zeros(len(rarest), np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].slice(row, 1).take(same) for c in ("doc_id", "class_id")), pa.array(rarest.view(np.int64)),
+                     pa.array(place), pa.array(np.full(len(rarest), size, np.int32)), pa.array(place < short)],
+                    names=["doc_id", "class_id", "shingle", "place", "size", "short"])
+
+    kind = words.schema["doc_id"].dataType.simpleString()
+    return words.select("doc_id", "class_id", "words").mapInArrow(
+        select, f"doc_id {kind}, class_id {kind}, shingle long, place int, size int, short boolean")
+
+
+def open_pairs(placed: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of candidates in different classes that can be similar enough.
+
+    ``placed`` has each group's members with their classes. Returns ``a``, ``b``,
+    ``a_class`` and ``b_class``.
+    """
+    groups = placed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    left = stored(placed.join(groups.select("key", "n"), "key"), "open_groups")
+    small = left.where(F.col("n") <= SMALL_GROUP)
+    near = small.select("key", F.col("doc_id").alias("a"), F.col("class_id").alias("a_class")).join(
+        small.select("key", F.col("doc_id").alias("b"), F.col("class_id").alias("b_class")), "key").where(
+        "a < b and a_class != b_class").select("a", "b", "a_class", "b_class")
+
+    large = left.where(F.col("n") > SMALL_GROUP).select("doc_id", "class_id").distinct()
+    rare = stored(rare_shingles(stored(large.join(words, "doc_id"), "open_words"), threshold), "rare_shingles")
+    of_short, of_long = rare.where("short"), rare
+
+    def enough() -> Column:
+        """From the first common shingle on, enough must be left in both texts."""
+        return F.least("a_rest", "b_rest") >= (
+            F.lit(threshold / (1 + threshold)) * F.expr("a_size + b_size") - 1e-6)
+
+    # Classes meet before their members do, so that a large class is never paired off among itself.
+    low, high = (side.groupBy("shingle", F.col("class_id").alias(f"{name}_class")).agg(
+        F.max(F.expr("size - place")).alias(f"{name}_rest"), F.min("size").alias(f"{name}_size"),
+        F.max("size").alias(f"{name}_longest")) for side, name in ((of_short, "a"), (of_long, "b")))
+    met = low.join(high, "shingle").where(
+        F.expr("a_class != b_class and a_size <= b_longest") & enough()).select("shingle", "a_class", "b_class")
+    a, b = (side.select(
+        "shingle", F.col("class_id").alias(f"{name}_class"), F.col("doc_id").alias(f"{name}_doc_id"),
+        F.expr("size - place").alias(f"{name}_rest"), F.col("size").alias(f"{name}_size"))
+        for side, name in ((of_short, "a"), (of_long, "b")))
+    far = met.join(a, ["shingle", "a_class"]).join(b, ["shingle", "b_class"]).where(
+        enough() & F.expr("a_size < b_size or a_size = b_size and a_doc_id < b_doc_id")).select(
+        F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"), "a_class", "b_class")
+    return near.unionByName(far).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Each document's class of near-copies: ``doc_id`` and ``class_id``, its smallest ``doc_id``.
 
@@ -149,27 +255,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     words = stored(numbered(docs.select("doc_id", "text").where("text is not null").join(
         classes, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("words").alias("words")), "candidate_words")
 
-    turn = 0
-    while True:
-        # A leader is the smallest member of its group, later the smallest under a new random order.
+    for turn in range(TURNS + 1):
         placed = members.join(classes, "doc_id")
-        orders = [F.xxhash64("doc_id", "key", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0)]
-        leaders = placed.groupBy("key").agg(F.array(*(
-            F.min(F.struct(order.alias("order"), "doc_id", "class_id")) for order in orders)).alias("leaders"))
-        pairs = placed.join(leaders, "key").select(
-            F.col("doc_id").alias("a"), F.col("class_id").alias("a_class"), F.explode("leaders").alias("leader")).where(
-            "a_class != leader.class_id").select(
-            "a", F.col("leader.doc_id").alias("b"), "a_class", F.col("leader.class_id").alias("b_class")).distinct()
-        if turn == 0:
-            # One comparison each joins most of a large group, which the full turns then skip.
-            pairs = pairs.groupBy("a").agg(F.min(F.struct("b", "a_class", "b_class")).alias("x")).select("a", "x.*")
+        pairs = leader_pairs(placed, turn) if turn < TURNS else open_pairs(placed, words, threshold)
         found = stored(similar_pairs(pairs, words, threshold), "near_links")
-        if turn and found.isEmpty():
-            break
         joined = connected_components(found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
         classes = stored(classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
             "doc_id", F.coalesce("component", "class_id").alias("class_id")), "near_classes")
-        turn += 1
     first_class = classes.select(F.col("doc_id").alias("first"), "class_id")
     found = texts.select("doc_id", "first").join(first_class, "first", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("class_id", "first")).alias("class_id"))

@@ -9,13 +9,14 @@ from sentencepiece import SentencePieceProcessor
 from kontor.llm.decontamination import find_test_phrases
 from kontor.llm.language import identify_languages
 from kontor.llm.line_dedup import delete_repeated_lines
-from kontor.llm.near_duplicates import near_duplicate_classes
+from kontor.llm.near_duplicates import aligned_similarity, near_duplicate_classes
 from kontor.llm.pieces import PieceEncoder, decode_pieces, default_model, encode_pieces
 from kontor.llm.quality import score_documents
 from kontor.llm.token_files import count_tokens
 from kontor.llm.transcripts import parse_transcripts
 from kontor.llm.url_filter import judge_urls
 from kontor.llm.vector_graph import nearest_vectors
+from kontor.llm.words import shingles, word_numbers
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, ids string, words string, `a b` int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -86,6 +87,21 @@ def test_near_duplicates_link_edited_copies_only(spark):
     assert found == {9: 2, 2: 2, 4: 2, 3: 3, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_near_duplicates_among_texts_that_share_most_of_a_passage(spark):
+    passage, texts = words(20, 170), []
+    for seed in range(100, 400):
+        own = words(seed, 30)
+        texts.append(passage + own)
+        if seed % 20 == 0:  # a copy just above the threshold
+            texts.append(passage + [w if k % 7 else w + "x" for k, w in enumerate(own, 4)])
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(
+        table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    parts = [shingles(word_numbers(" ".join(t)), 5) for t in texts]
+    linked = {b: a for b in range(len(texts)) for a in range(b) if aligned_similarity(parts[a], parts[b], 0.8) >= 0.8}
+    assert len(linked) == 15
+    assert found == {i: linked.get(i, i) for i in range(len(texts))}
+
+
 def test_passages_go_from_later_documents(spark):
     passage = "\n".join(" ".join(words(seed, 20)) for seed in (10, 11, 12))
     docs = table(spark, [(1, f"first\n{passage}\nend"), (2, f"other\n\n{passage}\nlast"), (3, f"{passage}\nmore\n{passage}"),
