@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from kontor.llm import decontamination
 from kontor.llm.decontamination import find_test_phrases
 from kontor.llm.language import identify_languages
 from kontor.llm.line_dedup import delete_repeated_lines
@@ -77,6 +78,23 @@ def test_phrases_exact_near_and_absent(spark):
                      (5, 2, 2, [8], []), (5, 2, 2, [8], []), (6, 2, 0, [], [8])]
 
 
+def test_phrases_of_many_items_are_found_in_parts(spark, monkeypatch):
+    items = [words(seed, 12) for seed in range(30, 34)] + [words(34, 45)]
+    docs = table(spark, [(1, " ".join(items[0] + items[3])), (2, " ".join(items[4])), (2, " ".join(items[4])), (3, None),
+                         (4, " ".join([*items[4][:5], "extra", *items[4][5:10], *items[4][20:32]])), (None, " ".join(items[1][:11])),
+                         (5, " ".join([*items[2][:5], "extra", *items[2][5:10]]))])
+    benchmark = table(spark, [(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+
+    def found():
+        return sorted((r.doc_id or 0, r.n_words, r.n_hit, sorted(r["items"]), r.near_items)
+                      for r in find_test_phrases(docs, benchmark).collect())
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "PART_WORDS", 20)
+    assert found() == whole == [(0, 11, 11, [1], []), (1, 24, 24, [0, 3], []), (2, 45, 45, [4], []), (2, 45, 45, [4], []),
+                                (3, 0, 0, [], []), (4, 23, 12, [4], []), (5, 11, 0, [], [2])]
+
+
 def test_near_duplicates_link_edited_copies_only(spark):
     base = words(3, 200)
     edited = [*base[:100], "new", *base[101:]]
