@@ -13,6 +13,9 @@ tables:
 * ``near_duplicates``  near-copies through order-preserving MinHash.
 * ``transcripts``      speaker roles recovered from plain chat transcripts.
 * ``line_dedup``       repeated passages deleted from later documents.
+* ``spelling``         words one code point apart, grouped under their usual form.
+* ``byte_pairs``       exact byte-level BPE encoding and decoding.
+* ``fill_middle``      texts rearranged for learning to fill gaps.
 
 Operators read only the columns they name, so further columns of a table,
 whatever they are called, never get in the way.
