@@ -3,9 +3,9 @@
 A text falls into pre-tokens by a split pattern. Within each, the adjacent pair
 of symbols whose joint bytes have the lowest rank merges first, leftmost among
 equals, until no pair has a rank. The symbols form a linked list. Every
-possible merge waits in the bucket of its rank, and a hierarchical bitmap tells
-the lowest rank whose bucket isn't empty: a set bit on one level stands for a
-word with set bits below. Merging leaves outdated entries of the neighbours
+possible merge waits in the bucket of its rank, and a bitmap of two levels tells the
+lowest rank whose bucket isn't empty: a set bit of the upper level stands for a
+word with set bits in the lower one. Merging leaves outdated entries of the neighbours
 behind, which are skipped when their turn comes. The cost of a pre-token thus
 grows nearly in proportion to its length, however long it is.
 """
@@ -27,7 +27,7 @@ from kontor.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256  # bits of one bitmap word
-CACHED_TOKENS = 150_000  # encoded pre-tokens that a task keeps; it then starts afresh
+CACHED_TOKENS = 200_000  # newest encoded pre-tokens that a task keeps, besides as many older ones
 CACHED_CHARS = 40
 
 
@@ -36,40 +36,37 @@ class RankQueue:
 
     def __init__(self, ranks: int):
         self.buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self.levels: list[list[int]] = []  # from single ranks up to one word
-        while not self.levels or len(self.levels[-1]) > 1:
-            ranks = -(-ranks // WORD_BITS)
-            self.levels.append([0] * ranks)
+        self.words = [0] * (ranks // WORD_BITS + 1)  # a bit for each rank whose bucket isn't empty
+        self.filled = 0  # a bit for each word that isn't 0
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets[rank]
-        if not bucket:
-            at = rank
-            for level in self.levels:
-                at, bit = divmod(at, WORD_BITS)
-                was = level[at]
-                level[at] = was | 1 << bit
-                if was:
-                    break
-        heappush(bucket, position)
+        if bucket:
+            heappush(bucket, position)
+            return
+        bucket.append(position)
+        at = rank // WORD_BITS
+        word = self.words[at]
+        self.words[at] = word | 1 << rank % WORD_BITS
+        if not word:
+            self.filled |= 1 << at
 
     def pop(self) -> tuple[int, int] | None:
         """(rank, position), or None if nothing waits."""
-        at = 0
-        for level in reversed(self.levels):
-            word = level[at]
-            if not word:
-                return None
-            at = at * WORD_BITS + (word & -word).bit_length() - 1
-        rank, bucket = at, self.buckets[at]
-        position = heappop(bucket)
-        if not bucket:
-            for level in self.levels:
-                at, bit = divmod(at, WORD_BITS)
-                level[at] ^= 1 << bit
-                if level[at]:
-                    break
-        return rank, position
+        filled = self.filled
+        if not filled:
+            return None
+        at = (filled & -filled).bit_length() - 1
+        word = self.words[at]
+        lowest = word & -word
+        rank = at * WORD_BITS + lowest.bit_length() - 1
+        bucket = self.buckets[rank]
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.words[at] = word ^ lowest
+        if word == lowest:
+            self.filled = filled & filled - 1
+        return rank, bucket.pop()
 
 
 class BytePairEncoder:
@@ -91,35 +88,37 @@ class BytePairEncoder:
         # White space as Unicode defines it, without the separators that Python adds.
         self.split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                                    .replace(r"\S", r"\P{White_Space}")).findall
+        self.packed = np.arange(size, dtype="<u4").tobytes()
+        self.packed = [self.packed[k:k + 4] for k in range(0, 4 * size, 4)]
         self.encoded: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, token: bytes) -> list[int]:
         """The ids of one pre-token."""
-        ranks, queue, size = self.ranks.get, self.queue, len(token)
-        after = list(range(1, size + 2))  # where the next symbol starts; 0 once a symbol has been merged away
-        before = list(range(-1, size))
-        for at in range(size - 1):
-            rank = ranks(token[at:at + 2])
-            if rank is not None:
-                queue.push(rank, at)
-        while (found := queue.pop()) is not None:
+        ranks, push, pop, size = self.ranks.get, self.queue.push, self.queue.pop, len(token)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        # The rank at which each symbol merges with the next one now; other entries of the queue are outdated.
+        due = [ranks(token[at:at + 2], -1) for at in range(size - 1)]
+        due.append(-1)
+        for at, rank in enumerate(due):
+            if rank >= 0:
+                push(rank, at)
+        while (found := pop()) is not None:
             rank, at = found
-            second = after[at]
-            if not second or second >= size:
+            if due[at] != rank:
                 continue
-            end = after[second]
-            if ranks(token[at:end]) != rank:
-                continue
-            after[at], after[second] = end, 0
-            if end < size:
-                before[end] = at
-                rank = ranks(token[at:after[end]])
-                if rank is not None:
-                    queue.push(rank, at)
+            second = after[at]
+            end = after[at] = after[second]
+            due[second] = due[at] = -1
+            before[end] = at
+            if end < size and (rank := ranks(token[at:after[end]], -1)) >= 0:
+                due[at] = rank
+                push(rank, at)
             if at:
-                rank = ranks(token[before[at]:end])
-                if rank is not None:
-                    queue.push(rank, before[at])
+                left = before[at]
+                rank = due[left] = ranks(token[left:end], -1)
+                if rank >= 0:
+                    push(rank, left)
         ids, at = [], 0
         while at < size:
             ids.append(self.ranks[token[at:after[at]]])
@@ -127,11 +126,15 @@ class BytePairEncoder:
         return ids
 
     def encode_token(self, text: str) -> bytes:
-        token = text.encode()
-        known = self.ranks.get(token)
-        found = np.array(self.merge(token) if known is None else [known], "<u4").tobytes()
+        found = self.older.get(text)
+        if found is None:
+            token = text.encode()
+            known = self.ranks.get(token)
+            packed = self.packed
+            found = b"".join([packed[i] for i in self.merge(token)]) if known is None else packed[known]
         if len(text) <= CACHED_CHARS:
             if len(self.encoded) >= CACHED_TOKENS:
+                self.older = dict(self.encoded)
                 self.encoded.clear()
             self.encoded[text] = found
         return found
