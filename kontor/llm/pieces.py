@@ -24,12 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
+from kontor.llm.storage import slices
 from kontor.sources.tables import read_table
 
 SPACE = "▁"  # how SentencePiece writes a space
-CACHED_UNITS = 600_000  # encoded units that a task keeps; it then starts afresh
+CACHED_UNITS = 200_000  # newest encoded units that a task keeps, besides as many older ones
 CACHED_UNIT_CHARS = 60
 CACHED_PAIRS = 500_000
 
@@ -77,6 +77,7 @@ class PieceEncoder:
         self.histories: dict[int, list | None] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
         self.encoded: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @cached_property
     def frame(self) -> tuple[bytes, bytes]:
@@ -156,14 +157,15 @@ class PieceEncoder:
         return path[1:]
 
     def encode_unit(self, unit: str) -> bytes:
-        found = b""
-        for part in self.part.findall(unit):
-            if part[0] in self.single:
-                found += b"".join([self.packed[token] for token in self.tile(part)])
-            else:
-                found += np.array([self.byte_ids[b] for b in part.encode()], "<u4").tobytes()
+        found = self.older.get(unit)
+        if found is None:
+            found = b"".join([
+                b"".join([self.packed[token] for token in self.tile(part)]) if part[0] in self.single
+                else np.array([self.byte_ids[b] for b in part.encode()], "<u4").tobytes()
+                for part in self.part.findall(unit)])
         if len(unit) <= CACHED_UNIT_CHARS:
             if len(self.encoded) >= CACHED_UNITS:
+                self.older = dict(self.encoded)
                 self.encoded.clear()
             self.encoded[unit] = found
         return found
@@ -188,53 +190,51 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
     """Encode every whole ``text``: ``doc_id`` and ``ids``, begin and end ids included.
 
+    ``ids`` holds little-endian unsigned 32-bit integers. With ``decoded``, a
+    column ``text`` has what they decode to, made in the same pass over the texts.
+
     One row per row of ``docs``, repeated rows and null ids too. A null text
     encodes like an empty one, to the begin and end ids alone. An empty table
     gives an empty table.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.ListArray.from_arrays(offsets, values)], names=["doc_id", "ids"])
+            columns = {"doc_id": batch["doc_id"], "ids": pa.array([x.tobytes() for x in ids], pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(encoder.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add ``text``, decoded from ``ids``, to rows of (``doc_id``, ``ids``)."""
+    """Add ``text``, decoded from ``ids``, to rows of (``doc_id``, ``ids``); null ids decode to null."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            texts = [library.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch["ids"]]
+        for batch in slices(batches):
+            texts = [library.decode(np.frombuffer(ids.as_py(), "<u4").tolist()) if ids.is_valid else None
+                     for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
-
-
-@F.pandas_udf(BinaryType())
-def packed_ids(ids):
-    """Ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: np.asarray(x, "<u4").tobytes())
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, text string")
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """Token count and SHA-256 digests of each document's ids and of its decoded text."""
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
