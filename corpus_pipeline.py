@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kontor.llm.decontamination import find_test_phrases
 from kontor.llm.line_dedup import delete_repeated_lines
 from kontor.llm.near_duplicates import near_duplicate_classes
-from kontor.llm.pieces import decode_pieces, default_model, encode_pieces, read_model
+from kontor.llm.pieces import default_model, encode_pieces, read_model
 from kontor.llm.quality import good_documents
 from kontor.llm.storage import stored
 from kontor.sources.tables import read_table
@@ -50,8 +50,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id``, its token ``ids``, and the ``text`` that they decode to."""
-    model = read_model(spark, default_model())
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, read_model(spark, default_model()), decoded=True)
 
 
 STAGES = [
