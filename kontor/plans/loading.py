@@ -11,102 +11,78 @@ re-run replaces the previous load instead of appending to it.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.schemas import LOAD_COLUMNS, LOAD_ORDER, LOADED_KEYS, LOADED_LINKS
+from kontor.sinks.versions import commit_version, new_version, read_current, table_folder
 from kontor.sources.files import read_source
 from kontor.streaming.locations import new_run
 
-COUNT_COLUMNS = ("table_name", "rows_read", "duplicate_rows", "rejected_rows", "rows_loaded")
 
 
 def _renamed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for dst, src in LOAD_COLUMNS[table]])
 
 
-def plan_load(spark: SparkSession, source: str, file_format: str = "parquet") -> dict[str, dict[str, DataFrame]]:
-    """The loaded and rejected rows of every table, before anything is written."""
-    loaded: dict[str, DataFrame] = {}
-    out: dict[str, dict[str, DataFrame]] = {}
-    for table in LOAD_ORDER:
-        read = _renamed(read_source(spark, source, table, file_format), table)
-        distinct = read.distinct()
-        key = LOADED_KEYS[table]
-        clash = distinct.groupBy(key).count().where(F.col("count") > 1).select(key)
-        conflicting = distinct.join(clash, key, "left_semi")
-        kept = distinct.join(clash, key, "left_anti")
-        rejected = [conflicting.withColumn("reason", F.lit("conflicting_key"))]
-        for child, col, parent, pkey in LOADED_LINKS:
-            if child != table:
-                continue
-            parents = loaded[parent].select(F.col(pkey).alias(col)).distinct().withColumn("_parent", F.lit(True))
-            marked = kept.join(parents, col, "left").select(*kept.columns, "_parent")
-            is_orphan = F.col(col).isNotNull() & F.col("_parent").isNull()
-            rejected.append(marked.where(is_orphan).drop("_parent").withColumn("reason", F.lit(f"orphan_{col}")))
-            kept = marked.where(~is_orphan).drop("_parent")
-        loaded[table] = kept
-        out[table] = {"read": read, "loaded": kept, "rejected": reduce(DataFrame.unionByName, rejected)}
-    return out
-
-
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """The version folder of the latest committed load under ``target``, if any."""
-    try:
-        commits = spark.read.option("recursiveFileLookup", "true").json(target.rstrip("/") + "/_commits")
-    except AnalysisException:
-        return None
-    if "version" not in commits.columns:
-        return None
-    latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-    return None if latest is None else latest[0]
+def accepted(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split the distinct ``rows`` of a table into those to load and those rejected, with their ``reason``.
+
+    A row is rejected if another one has the same key, or if it names a parent
+    that isn't among ``parents``.
+    """
+    key = LOADED_KEYS[table]
+    clash = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    conflicting = rows.join(clash, key, "left_semi")
+    kept = rows.join(clash, key, "left_anti")
+    rejected = [conflicting.withColumn("reason", F.lit("conflicting_key"))]
+    for child, col, parent, pkey in LOADED_LINKS:
+        if child != table:
+            continue
+        known = parents[parent].select(F.col(pkey).alias(col)).distinct().withColumn("_parent", F.lit(True))
+        marked = kept.join(known, col, "left").select(*rows.columns, "_parent")
+        is_orphan = F.col(col).isNotNull() & F.col("_parent").isNull()
+        rejected.append(marked.where(is_orphan).drop("_parent").withColumn("reason", F.lit(f"orphan_{col}")))
+        kept = marked.where(~is_orphan).drop("_parent")
+    return kept.select(*rows.columns), reduce(DataFrame.unionByName, rejected)
+
+
+def write_rejected(rejected: DataFrame, folder: str, table: str) -> None:
+    """Keep rejected rows as JSON text beside the reason, for all tables in one layout."""
+    row = F.to_json(F.struct(*(c for c in rejected.columns if c != "reason")))
+    rejected.select("reason", row.alias("row")).write.mode("errorifexists").parquet(f"{folder}/table_name={table}")
 
 
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A loaded table of the current version."""
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed load under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{version}/{table}")
+    return read_current(spark, target, table)
 
 
 def load_dimensions_into(spark: SparkSession, source: str, target: str, file_format: str = "parquet") -> DataFrame:
     """Load the six tables from ``source`` into a new version under ``target``; return counts per table.
 
-    Tables are written parents first, then the rejected rows with their
+    Tables are written parents first, each with its rejected rows and their
     reason, then the commit record that makes the version current.
     """
-    version = "v_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "_" + uuid.uuid4().hex[:8]
-    base = f"{target.rstrip('/')}/{version}"
-    plan = plan_load(spark, source, file_format)
+    version = new_version()
+    loaded: dict[str, DataFrame] = {}
     counts = []
-    rejected_parts = []
     for table in LOAD_ORDER:
-        plan[table]["loaded"].write.mode("errorifexists").parquet(f"{base}/{table}")
-        rejected_parts.append(
-            plan[table]["rejected"].select(
-                F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*plan[table]["loaded"].columns)).alias("row")
-            )
-        )
-    reduce(DataFrame.unionByName, rejected_parts).write.mode("errorifexists").parquet(f"{base}/_rejected")
-    rejected = spark.read.parquet(f"{base}/_rejected").groupBy("table_name").count()
-    rejected_by_table = {r["table_name"]: r["count"] for r in rejected.collect()}
-    for table in LOAD_ORDER:
-        rows_read = plan[table]["read"].count()
-        rows_loaded = spark.read.parquet(f"{base}/{table}").count()
-        rej = rejected_by_table.get(table, 0)
-        counts.append((table, rows_read, rows_read - rows_loaded - rej, rej, rows_loaded))
+        read = loaded_columns(spark, source, table, file_format)
+        distinct = read.distinct()
+        kept, rejected = accepted(table, distinct, loaded)
+        folder = table_folder(target, version, table)
+        kept.write.mode("errorifexists").parquet(folder)
+        write_rejected(rejected, table_folder(target, version, "_rejected"), table)
+        loaded[table] = spark.read.parquet(folder)
+        rows, different, stored = read.count(), distinct.count(), loaded[table].count()
+        counts.append((table, rows, rows - different, different - stored, stored))
     result = spark.createDataFrame(counts, "table_name string, rows_read long, duplicate_rows long, "
                                            "rejected_rows long, rows_loaded long")
-    commit = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).isoformat())], "version string, committed_at string"
-    )
-    commit.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/_commits/{version}")
+    commit_version(spark, target, version)
     return result
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor.plans import layout, loading, publishing
+from kontor.sinks.versions import current_version
 from kontor.sources.files import read_source
 from kontor.sources.tables import read_table
 from tests.oracle import assert_same, duck
@@ -34,9 +35,9 @@ def test_loaded_tables_are_consistent_and_rerun_replaces(spark, root, scratch_di
     target = scratch_dir + "/warehouse"
     first = {r["table_name"]: r["rows_loaded"] for r in loading.load_dimensions_into(spark, target=target,
                                                                                    source=root).collect()}
-    v1 = loading.current_version(spark, target)
+    v1 = current_version(spark, target)
     loading.load_dimensions_into(spark, root, target)
-    v2 = loading.current_version(spark, target)
+    v2 = current_version(spark, target)
     assert v1 != v2
     for table, n in first.items():
         assert loading.read_loaded(spark, target, table).count() == n
