@@ -26,6 +26,16 @@ def distinct_bookings(trans: DataFrame) -> DataFrame:
     return trans.dropDuplicates(["trans_id"])
 
 
+def dated_bookings(trans: DataFrame, *columns: str) -> DataFrame:
+    """``trans_id``, ``booking_date`` and the named columns of the distinct rows with a valid booking date.
+
+    Only these columns are read, and de-duplicating on all of them is a plain
+    hash aggregate below which filters move into the scan.
+    """
+    rows = trans.select("trans_id", short_date(F.col("date")).alias("booking_date"), *columns)
+    return rows.where(F.col("booking_date").isNotNull()).distinct()
+
+
 def booked(trans: DataFrame, base_year: int = 2000) -> DataFrame:
     """Distinct transaction rows with ``booking_date``, ``transaction_year`` and ``transaction_month``."""
     d = short_date(F.col("date"), base_year)

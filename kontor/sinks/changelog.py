@@ -44,25 +44,30 @@ class ChangeLog:
     def snapshots(self) -> str:
         return self.path + "_snapshots"
 
-    def latest_snapshot(self, spark: SparkSession) -> int | None:
-        """Batch id up to which the log has been folded into a snapshot, if any."""
+    def latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """Batch id up to which the log has been folded into a snapshot, if any; at most ``upto``."""
         try:
             folded = spark.read.parquet(self.snapshots)
         except AnalysisException:
             return None
+        if upto is not None:
+            folded = folded.where(F.col("upto") <= upto)
         return folded.agg(F.max("upto")).first()[0]
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest logged row of every key (null keys are keys too).
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest logged row of every key (null keys are keys too), as of batch ``upto`` if given.
 
         Reads the latest snapshot and only the batches logged after it, so
         the cost stays bounded by the number of keys plus recent batches.
+        Filters on keys reach the stored files.
         """
-        upto = self.latest_snapshot(spark)
+        folded = self.latest_snapshot(spark, upto)
         log = self.read(spark)
         if upto is not None:
-            snap = spark.read.parquet(self.snapshots).where(F.col("upto") == upto).drop("upto")
-            log = log.where(F.col("batch_id") > upto).unionByName(snap.withColumn("batch_id", F.lit(upto)))
+            log = log.where(F.col("batch_id") <= upto)
+        if folded is not None:
+            snap = spark.read.parquet(self.snapshots).where(F.col("upto") == folded).drop("upto")
+            log = log.where(F.col("batch_id") > folded).unionByName(snap.withColumn("batch_id", F.lit(folded)))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         newest = F.max_by(F.struct(*values), F.col("batch_id"))
         return log.groupBy(*self.keys).agg(newest.alias("v")).select(
@@ -70,21 +75,18 @@ class ChangeLog:
         )
 
     def compact(self, spark: SparkSession) -> int | None:
-        """Fold all batches logged so far into a snapshot of current values.
+        """Fold all finished batches into a snapshot of their current values.
 
-        The batch folders stay in place (replays still rewrite only their own
-        folder); later reads of ``current`` skip the folded batches. Returns
-        the batch id the snapshot covers.
+        The newest batch may still be written by a running query, so it stays
+        out until another one follows. The batch folders stay in place (replays
+        still rewrite only their own folder); later reads of ``current`` skip
+        the folded batches. Returns the batch id the snapshot covers, None if
+        there is nothing to fold.
         """
-        upto = self.read(spark).agg(F.max("batch_id")).first()[0]
-        if upto is None:
+        batches = self.read(spark).select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()
+        if len(batches) < 2:
             return None
-        snap = self.current(spark)
-        snap.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
-        return int(upto)
-
-
-def sum_of_deltas(log: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Fold a log of signed per-batch changes into current values per key."""
-    return log.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
+        upto = int(batches[1][0])
+        if upto != self.latest_snapshot(spark):
+            self.current(spark, upto).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
