@@ -21,9 +21,9 @@ from kontor.sinks.changelog import ChangeLog
 from kontor.sources.topic import stored_topic_stream
 from kontor.streaming.locations import new_run
 
-SLOT = F.expr("INTERVAL 10 MINUTES")
-BEFORE = F.expr("INTERVAL 50 MINUTES")  # how much earlier than a slot its first window starts
-WINDOW = F.expr("INTERVAL 60 MINUTES")
+SLOT = "INTERVAL 10 MINUTES"
+BEFORE = "INTERVAL 50 MINUTES"  # how much earlier than a slot its first window starts
+WINDOW = "INTERVAL 60 MINUTES"
 
 
 def seen_log(tables: str) -> ChangeLog:
@@ -38,7 +38,7 @@ def burst_log(tables: str) -> ChangeLog:
 
 def windows_of(seen: DataFrame) -> DataFrame:
     """Each row of a slot once for every window that the slot is in."""
-    return seen.withColumn("window_start", F.explode(F.sequence(F.col("slot") - BEFORE, F.col("slot"), SLOT)))
+    return seen.withColumn("window_start", F.explode(F.sequence(F.col("slot") - F.expr(BEFORE), F.col("slot"), F.expr(SLOT))))
 
 
 def count_batch(batch: DataFrame, batch_id: int, tables: str, least: int) -> None:
@@ -49,7 +49,7 @@ def count_batch(batch: DataFrame, batch_id: int, tables: str, least: int) -> Non
         F.count(F.lit(1)).alias("messages")).persist()
     try:
         first, last = new.agg(F.min("slot"), F.max("slot")).first()
-        around = F.col("slot").between(F.lit(first) - BEFORE, F.lit(last) + BEFORE)
+        around = F.col("slot").between(F.lit(first) - F.expr(BEFORE), F.lit(last) + F.expr(BEFORE))
         total = new
         if batch_id:
             earlier = seen.current(spark, batch_id - 1).where(around).join(new.select(*seen.keys), seen.keys, "left_semi")
@@ -69,7 +69,7 @@ def counted(seen: DataFrame, windows: DataFrame, least: int) -> DataFrame:
     return once.groupBy("account_id", "window_start").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("messages").alias("messages")).where(
         F.col("transactions") >= least).select(
-        "account_id", "window_start", (F.col("window_start") + WINDOW).alias("window_end"), "transactions", "messages")
+        "account_id", "window_start", (F.col("window_start") + F.expr(WINDOW)).alias("window_end"), "transactions", "messages")
 
 
 def start_burst_watch(source: DataFrame, tables: str, checkpoint: str, least: int = 5,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from kontor.plans.loading import load_dimensions_into, read_loaded
 from kontor.plans.refreshing import refresh_dimensions_into, replaced_rows
-from kontor.schemas import SOURCE_SCHEMAS
 from kontor.sinks.versions import current_version
+from tests.small_tables import write_files
 
 FIRST = {
     "district": [(1, "Alpha", "north"), (2, "Beta", None)],
@@ -29,12 +29,6 @@ SECOND = {
 }
 
 
-def write_files(spark, folder, tables):
-    for table, rows in tables.items():
-        spark.createDataFrame(rows, SOURCE_SCHEMAS[table]).write.parquet(f"{folder}/{table}.parquet")
-    return folder
-
-
 def test_refresh_applies_a_delivery_once(spark, scratch_dir):
     target = scratch_dir + "/tables"
     load_dimensions_into(spark, write_files(spark, scratch_dir + "/first", FIRST), target)
