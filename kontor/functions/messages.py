@@ -22,7 +22,10 @@ from kontor.functions.dates import short_date
 from kontor.schemas import MESSAGE_FIELDS, MONEY
 
 # Spark's JSON reader takes these bare tokens for numbers; only NaN is part of the topic's format.
-_INFINITE = r'(?<!\\)"\s*:\s*[-+]?(?:Infinity|INF)\s*[,}]'
+_INFINITE = "Infinity|INF"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# An object or array without others inside, in a text whose strings don't have brackets.
+_INNERMOST = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -40,19 +43,32 @@ def _payload(text: Column, fields: Iterable[str]) -> Column:
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is one complete JSON object (bare NaN allowed)."""
-    return (F.size(parsed) == 1) & text.rlike(r"^\s*\{") & ~text.rlike(_INFINITE)
+    # Few texts have such a word at all; in these, it counts only outside of strings.
+    infinite = F.when(text.rlike(_INFINITE), F.regexp_replace(text, f"(?s){_STRING}", "").rlike(_INFINITE)).otherwise(False)
+    return (F.size(parsed) == 1) & text.rlike(r"^\s*\{") & ~infinite
+
+
+def _top_level(text: Column) -> Column:
+    """The object's text with what is nested in it blanked, three levels deep."""
+    flat = F.regexp_replace(text, r"^\s*\{", "")
+    for _ in range(3):
+        flat = F.regexp_replace(flat, _INNERMOST, "0")
+    return F.when(text.rlike(r"^\s*\{[^{\[]*[{\[]"), flat).otherwise(text)
 
 
 def _field_text(text: Column, got: Column, name: str) -> Column:
     # Spark re-renders fractional numbers through a double ('41403269.0'
     # becomes '4.1403269E7'); recover such a token as written from the text.
     # Whole numbers come back digit for digit and need no lookup.
-    written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    found = got
+    # Brackets in strings can hide the field from the search on the top level, so the whole text is searched too.
+    for source in (text, _top_level(text)):
+        written = F.regexp_extract(source, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        found = F.when(written.try_cast("double") == got.try_cast("double"), written).otherwise(found)
     return (
         # A bare NaN token comes back as the five characters "NaN".
         F.when(got == '"NaN"', F.lit(None).cast("string"))
-        # The same key inside a nested value may come first; its number then differs.
-        .when(got.rlike(r"^-?[0-9]+[.eE]") & (written.try_cast("double") == got.try_cast("double")), written)
+        .when(got.rlike(r"^-?[0-9]+[.eE]"), found)
         .otherwise(got)
     )
 

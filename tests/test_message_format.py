@@ -16,7 +16,7 @@ def message_rows(spark, texts):
 
 @pytest.mark.parametrize("text", [
     "{'trans_id': 1}", '{"trans_id":1}{"trans_id":2}', '{"trans_id":1},{"trans_id":2}', '{"trans_id":1} junk }',
-    '{"trans_id":1, "amount": Infinity}', '[{"trans_id":1}]', '{"trans_id":1', "", "null"])
+    '{"trans_id":1, "amount": Infinity}', '{"trans_id":1,"x":[Infinity]}', '{"trans_id":1,"x":[1, -INF ]}', '[{"trans_id":1}]', '{"trans_id":1', "", "null"])
 def test_text_that_is_not_one_object_gives_nulls(spark, text):
     row = decode_messages(message_rows(spark, [text]), KEEP).first()
     assert set(row[1:]) == {None}
@@ -31,6 +31,15 @@ def test_fields_keep_their_text(spark):
     assert typed.trans_id is None and typed.transaction_date is None
 
 
+@pytest.mark.parametrize("text, amount", [
+    ('{"x":{"amount":2.5},"amount":2.50}', "2.50"), ('{"amount":2.50,"x":[{"amount":2.5}]}', "2.50"),
+    ('{"x":[[{"amount":2.5}, 1], {}],"amount":2.500,"y":{"amount":2.5}}', "2.500"),
+    ('{"note":"a [x","amount":2.50,"y":"b]"}', "2.50"), ('{"note":"to Infinity, INF","amount":7.0}', "7.0"),
+    ('{"note":"\\"amount\\":2.5","amount":2.5e1}', "2.5e1")])
+def test_numbers_keep_the_text_of_the_top_level(spark, text, amount):
+    assert decode_messages(message_rows(spark, [text]), KEEP).first().amount == amount
+
+
 def test_streams_read_a_topic_of_several_files(spark, root, scratch_dir):
     spark.read.parquet(f"{root}/trans_messages.parquet").repartition(4).write.parquet(f"{scratch_dir}/trans_messages.parquet")
     for name in ("account", "client"):
