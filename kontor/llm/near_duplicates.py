@@ -37,6 +37,7 @@ SKETCH_SHINGLES = 3
 TURNS = 2  # with a leader in each group, before the rest is compared in full
 SMALL_GROUP = 16  # members; each meets at most so many others
 SLOTS = 2**20  # counters of shingles, which several may share
+STRETCH = 2**12  # counters sent in one piece
 
 
 def sketch_keys(found: np.ndarray, sketches: int = SKETCHES, size: int = SKETCH_SHINGLES) -> list[int]:
@@ -147,21 +148,35 @@ def leader_pairs(placed: DataFrame, turn: int) -> DataFrame:
 
 
 def shingle_counts(words: DataFrame) -> np.ndarray:
-    """How many of the texts' shingles fall into each of ``SLOTS`` slots; 0 where it is only one."""
+    """How many of the texts' shingles fall into each of ``SLOTS`` slots.
+
+    Tasks send their counters in packed stretches, which are added up as they come.
+    """
+    def packed(total: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(total.any(axis=1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([total[k].tobytes() for k in used], pa.binary())], names=["stretch", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for packed in batch["words"].to_pylist():
-                total += np.bincount(
-                    (shingles(np.frombuffer(packed, np.uint32), SHINGLE) % SLOTS).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+            for text in batch["words"].to_pylist():
+                np.add.at(total, (shingles(np.frombuffer(text, np.uint32), SHINGLE) % SLOTS).astype(np.int64), 1)
+        yield packed(total.reshape(-1, STRETCH))
 
-    found = words.select("words").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
-        F.sum("n").alias("n")).where("n > 1").toArrow()
-    counts = np.zeros(SLOTS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SLOTS // STRETCH, STRETCH), np.int64)
+        for batch in batches:
+            for stretch, counts in zip(batch["stretch"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                total[stretch] += np.frombuffer(counts, np.int64)
+        yield packed(total)
+
+    kind = "stretch long, counts binary"
+    found = words.select("words").mapInArrow(count, kind).repartition("stretch").mapInArrow(add, kind).toArrow()
+    counts = np.zeros((SLOTS // STRETCH, STRETCH), np.int64)
+    for stretch, some in zip(found["stretch"].to_pylist(), found["counts"].to_pylist(), strict=True):
+        counts[stretch] = np.frombuffer(some, np.int64)
+    return counts.ravel()
 
 
 def rare_shingles(words: DataFrame, threshold: float) -> DataFrame:
@@ -186,52 +201,60 @@ def rare_shingles(words: DataFrame, threshold: float) -> DataFrame:
                 place = np.arange(len(rarest), dtype=np.int32)
                 same = pa.array(np.zeros(len(rarest), np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(row, 1).take(same) for c in ("doc_id", "class_id")), pa.array(rarest.view(np.int64)),
+                    [batch["doc_id"].slice(row, 1).take(same), pa.array(rarest.view(np.int64)),
                      pa.array(place), pa.array(np.full(len(rarest), size, np.int32)), pa.array(place < short)],
-                    names=["doc_id", "class_id", "shingle", "place", "size", "short"])
+                    names=["doc_id", "shingle", "place", "size", "short"])
 
     kind = words.schema["doc_id"].dataType.simpleString()
-    return words.select("doc_id", "class_id", "words").mapInArrow(
-        select, f"doc_id {kind}, class_id {kind}, shingle long, place int, size int, short boolean")
-
+    return words.select("doc_id", "words").mapInArrow(
+        select, f"doc_id {kind}, shingle long, place int, size int, short boolean")
 
-def open_pairs(placed: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of candidates in different classes that can be similar enough.
 
-    ``placed`` has each group's members with their classes. Returns ``a``, ``b``,
-    ``a_class`` and ``b_class``.
-    """
+def open_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, with their classes, of groups that still have several classes, and each group's size ``n``."""
+    placed = members.join(classes, "doc_id")
     groups = placed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    left = stored(placed.join(groups.select("key", "n"), "key"), "open_groups")
-    small = left.where(F.col("n") <= SMALL_GROUP)
-    near = small.select("key", F.col("doc_id").alias("a"), F.col("class_id").alias("a_class")).join(
+    return placed.join(groups.select("key", "n"), "key")
+
+
+def small_group_pairs(groups: DataFrame) -> DataFrame:
+    """Members of small groups with each other, where their classes differ."""
+    small = groups.where(F.col("n") <= SMALL_GROUP)
+    return small.select("key", F.col("doc_id").alias("a"), F.col("class_id").alias("a_class")).join(
         small.select("key", F.col("doc_id").alias("b"), F.col("class_id").alias("b_class")), "key").where(
-        "a < b and a_class != b_class").select("a", "b", "a_class", "b_class")
+        "a < b and a_class != b_class").select("a", "b", "a_class", "b_class").distinct()
 
-    large = left.where(F.col("n") > SMALL_GROUP).select("doc_id", "class_id").distinct()
-    rare = stored(rare_shingles(stored(large.join(words, "doc_id"), "open_words"), threshold), "rare_shingles")
-    of_short, of_long = rare.where("short"), rare
 
+def rare_pairs(rare: DataFrame, classes: DataFrame, threshold: float, turn: int | None) -> DataFrame:
+    """Texts of different classes that share a rare shingle and can be similar enough.
+
+    With a ``turn``, one pair of texts for each pair of classes, another one each
+    turn; else all. Returns ``a``, ``b``, ``a_class`` and ``b_class``.
+    """
     def enough() -> Column:
         """From the first common shingle on, enough must be left in both texts."""
         return F.least("a_rest", "b_rest") >= (
             F.lit(threshold / (1 + threshold)) * F.expr("a_size + b_size") - 1e-6)
 
+    placed = rare.join(classes, "doc_id").withColumn("rest", F.expr("size - place"))
+    of_short, of_long = placed.where("short"), placed
     # Classes meet before their members do, so that a large class is never paired off among itself.
+    pick = F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn or 0)))
     low, high = (side.groupBy("shingle", F.col("class_id").alias(f"{name}_class")).agg(
-        F.max(F.expr("size - place")).alias(f"{name}_rest"), F.min("size").alias(f"{name}_size"),
-        F.max("size").alias(f"{name}_longest")) for side, name in ((of_short, "a"), (of_long, "b")))
-    met = low.join(high, "shingle").where(
-        F.expr("a_class != b_class and a_size <= b_longest") & enough()).select("shingle", "a_class", "b_class")
+        F.max("rest").alias(f"{name}_rest"), F.min("size").alias(f"{name}_size"),
+        F.max("size").alias(f"{name}_longest"), pick.alias(name)) for side, name in ((of_short, "a"), (of_long, "b")))
+    met = low.join(high, "shingle").where(F.expr("a_class != b_class and a_size <= b_longest") & enough())
+    if turn is not None:
+        return met.groupBy(F.least("a_class", "b_class").alias("low"), F.greatest("a_class", "b_class").alias("high")).agg(
+            F.min(F.struct(F.xxhash64("a", "b", F.lit(turn)).alias("order"), "a", "b", "a_class", "b_class")).alias("one")).select(
+            "one.a", "one.b", "one.a_class", "one.b_class")
     a, b = (side.select(
-        "shingle", F.col("class_id").alias(f"{name}_class"), F.col("doc_id").alias(f"{name}_doc_id"),
-        F.expr("size - place").alias(f"{name}_rest"), F.col("size").alias(f"{name}_size"))
+        "shingle", F.col("class_id").alias(f"{name}_class"), F.col("doc_id").alias(name),
+        F.col("rest").alias(f"{name}_rest"), F.col("size").alias(f"{name}_size"))
         for side, name in ((of_short, "a"), (of_long, "b")))
-    far = met.join(a, ["shingle", "a_class"]).join(b, ["shingle", "b_class"]).where(
-        enough() & F.expr("a_size < b_size or a_size = b_size and a_doc_id < b_doc_id")).select(
-        F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"), "a_class", "b_class")
-    return near.unionByName(far).distinct()
+    return met.select("shingle", "a_class", "b_class").join(a, ["shingle", "a_class"]).join(b, ["shingle", "b_class"]).where(
+        enough() & F.expr("a_size < b_size or a_size = b_size and a < b")).select("a", "b", "a_class", "b_class").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -255,13 +278,22 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     words = stored(numbered(docs.select("doc_id", "text").where("text is not null").join(
         classes, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("words").alias("words")), "candidate_words")
 
-    for turn in range(TURNS + 1):
-        placed = members.join(classes, "doc_id")
-        pairs = leader_pairs(placed, turn) if turn < TURNS else open_pairs(placed, words, threshold)
+    def merged(pairs: DataFrame) -> DataFrame:
+        """The classes after joining those of similar pairs."""
         found = stored(similar_pairs(pairs, words, threshold), "near_links")
         joined = connected_components(found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
-        classes = stored(classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
+        return stored(classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
             "doc_id", F.coalesce("component", "class_id").alias("class_id")), "near_classes")
+
+    for turn in range(TURNS):
+        classes = merged(leader_pairs(members.join(classes, "doc_id"), turn))
+    groups = stored(open_groups(members, classes), "open_groups")
+    classes = merged(small_group_pairs(groups))
+    large = stored(groups.where(F.col("n") > SMALL_GROUP).select("doc_id").distinct().join(words, "doc_id"), "open_words")
+    rare = stored(rare_shingles(large, threshold), "rare_shingles")
+    # One comparison joins most classes that belong together, so that few pairs are left for the last turn.
+    for turn in (*range(TURNS), None):
+        classes = merged(rare_pairs(rare, classes, threshold, turn))
     first_class = classes.select(F.col("doc_id").alias("first"), "class_id")
     found = texts.select("doc_id", "first").join(first_class, "first", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("class_id", "first")).alias("class_id"))
