@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -27,7 +27,8 @@ from kontor.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256  # bits of one bitmap word
-CACHED_TOKENS = 200_000  # newest encoded pre-tokens that a task keeps, besides as many older ones
+BITS = [1 << bit for bit in range(WORD_BITS)]
+CACHED_TOKENS = 500_000  # newest encoded pre-tokens that a task keeps, besides as many older ones
 CACHED_CHARS = 40
 
 
@@ -39,34 +40,52 @@ class RankQueue:
         self.words = [0] * (ranks // WORD_BITS + 1)  # a bit for each rank whose bucket isn't empty
         self.filled = 0  # a bit for each word that isn't 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if bucket:
-            heappush(bucket, position)
-            return
-        bucket.append(position)
-        at = rank // WORD_BITS
-        word = self.words[at]
-        self.words[at] = word | 1 << rank % WORD_BITS
-        if not word:
-            self.filled |= 1 << at
-
-    def pop(self) -> tuple[int, int] | None:
-        """(rank, position), or None if nothing waits."""
-        filled = self.filled
-        if not filled:
-            return None
-        at = (filled & -filled).bit_length() - 1
-        word = self.words[at]
-        lowest = word & -word
-        rank = at * WORD_BITS + lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        self.words[at] = word ^ lowest
-        if word == lowest:
-            self.filled = filled & filled - 1
-        return rank, bucket.pop()
+    def push(self, entries: Iterable[tuple[int, int]]) -> None:
+        """Add (position, rank) pairs; those with a negative rank can't merge and are left out."""
+        buckets, words = self.buckets, self.words
+        for position, rank in entries:
+            if rank < 0:
+                continue
+            bucket = buckets[rank]
+            if bucket:
+                heappush(bucket, position)
+                continue
+            bucket.append(position)
+            at = rank // WORD_BITS
+            word = words[at]
+            words[at] = word | BITS[rank % WORD_BITS]
+            if not word:
+                self.filled |= 1 << at
+
+    def pop(self, due: list[int]) -> tuple[int, int]:
+        """(rank, position) of the next entry that still holds, that is, whose rank is ``due`` at its position.
+
+        (-1, -1) once nothing waits. Outdated entries are dropped on the way.
+        """
+        buckets, words = self.buckets, self.words
+        while self.filled:
+            at = (self.filled & -self.filled).bit_length() - 1
+            word = words[at]
+            while word:
+                lowest = word & -word
+                rank = at * WORD_BITS + lowest.bit_length() - 1
+                bucket = buckets[rank]
+                while bucket:
+                    position = heappop(bucket) if len(bucket) > 1 else bucket.pop()
+                    if due[position] == rank:
+                        break
+                else:
+                    word ^= lowest
+                    continue
+                if not bucket:
+                    word ^= lowest
+                words[at] = word
+                if not word:
+                    self.filled &= self.filled - 1
+                return rank, position
+            words[at] = 0
+            self.filled &= self.filled - 1
+        return -1, -1
 
 
 class BytePairEncoder:
@@ -100,25 +119,19 @@ class BytePairEncoder:
         # The rank at which each symbol merges with the next one now; other entries of the queue are outdated.
         due = [ranks(token[at:at + 2], -1) for at in range(size - 1)]
         due.append(-1)
-        for at, rank in enumerate(due):
-            if rank >= 0:
-                push(rank, at)
-        while (found := pop()) is not None:
-            rank, at = found
-            if due[at] != rank:
-                continue
+        push(enumerate(due))
+        while (at := pop(due)[1]) >= 0:
             second = after[at]
             end = after[at] = after[second]
-            due[second] = due[at] = -1
+            due[second] = -1
             before[end] = at
-            if end < size and (rank := ranks(token[at:after[end]], -1)) >= 0:
-                due[at] = rank
-                push(rank, at)
+            due[at] = ranks(token[at:after[end]], -1) if end < size else -1
             if at:
                 left = before[at]
-                rank = due[left] = ranks(token[left:end], -1)
-                if rank >= 0:
-                    push(rank, left)
+                due[left] = ranks(token[left:end], -1)
+                push(((at, due[at]), (left, due[left])))
+            else:
+                push(((at, due[at]),))
         ids, at = [], 0
         while at < size:
             ids.append(self.ranks[token[at:after[at]]])
@@ -134,8 +147,7 @@ class BytePairEncoder:
             found = b"".join([packed[i] for i in self.merge(token)]) if known is None else packed[known]
         if len(text) <= CACHED_CHARS:
             if len(self.encoded) >= CACHED_TOKENS:
-                self.older = dict(self.encoded)
-                self.encoded.clear()
+                self.older, self.encoded = self.encoded, {}
             self.encoded[text] = found
         return found
 

@@ -29,7 +29,7 @@ from kontor.llm.storage import slices
 from kontor.sources.tables import read_table
 
 SPACE = "▁"  # how SentencePiece writes a space
-CACHED_UNITS = 200_000  # newest encoded units that a task keeps, besides as many older ones
+CACHED_UNITS = 400_000  # newest encoded units that a task keeps, besides as many older ones
 CACHED_UNIT_CHARS = 60
 CACHED_PAIRS = 500_000
 
@@ -165,8 +165,7 @@ class PieceEncoder:
                 for part in self.part.findall(unit)])
         if len(unit) <= CACHED_UNIT_CHARS:
             if len(self.encoded) >= CACHED_UNITS:
-                self.older = dict(self.encoded)
-                self.encoded.clear()
+                self.older, self.encoded = self.encoded, {}
             self.encoded[unit] = found
         return found
 

@@ -30,17 +30,21 @@ def ids_of(packed):
 def test_queue_hands_out_ranks_in_order():
     pick = random.Random(5)
     for ranks in (1, 200, 257, 70_000):
-        queue, waiting = RankQueue(ranks), []
+        queue, due = RankQueue(ranks), [-1] * 50  # an entry holds while its rank is due at its position
         for _ in range(2_000):
             if pick.random() < 0.6:
-                entry = pick.randrange(ranks), pick.randrange(50)
-                queue.push(*entry)
-                waiting.append(entry)
+                position = pick.randrange(50)
+                due[position] = pick.randrange(-1, ranks)
+                queue.push([(position, due[position])])
             else:
-                expected = min(waiting, default=None)
-                assert queue.pop() == expected
-                waiting.remove(expected) if waiting else None
-        assert [queue.pop() for _ in range(len(waiting) + 1)] == [*sorted(waiting), None]
+                rank, position = min(((rank, k) for k, rank in enumerate(due) if rank >= 0), default=(-1, -1))
+                assert queue.pop(due) == (rank, position)
+                due[position] = -1
+        waiting = sorted((rank, k) for k, rank in enumerate(due) if rank >= 0)
+        for rank, position in waiting:
+            assert queue.pop(due) == (rank, position)
+            due[position] = -1
+        assert queue.pop(due) == (-1, -1) and not queue.filled and not any(queue.buckets)
 
 
 def test_ids_match_the_library(ranks, library):
