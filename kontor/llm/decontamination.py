@@ -123,8 +123,7 @@ def build_index(docs: DataFrame, terms: dict[bytes, int], gap: int) -> DataFrame
 def near(places: np.ndarray, postings: np.ndarray, slack: int) -> np.ndarray:
     """Which ``places`` have a posting at most ``slack`` positions away."""
     first = np.searchsorted(postings, places - slack)
-    return postings[np.minimum(first, len(postings) - 1)] - places <= slack if slack else (
-        postings[np.minimum(first, len(postings) - 1)] == places)
+    return np.abs(postings[np.minimum(first, len(postings) - 1)] - places) <= slack
 
 
 def phrase_starts(postings: list[np.ndarray], order: np.ndarray, slack: int) -> np.ndarray:

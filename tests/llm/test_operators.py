@@ -66,6 +66,12 @@ def test_pieces_and_token_files_over_odd_rows(spark, model):
         (i, len(library.encode(text)) + 1) for i, text in expected)
 
 
+def test_words_of_other_documents_are_not_near(spark):
+    docs = table(spark, [(1, "some words and alpha"), (2, "beta " + "then " * 30), (3, "beta x alpha")]).coalesce(1)
+    found = find_test_phrases(docs, table(spark, [(7, "alpha beta")], "item_id long, text string")).collect()
+    assert {r.doc_id: r.near_items for r in found} == {1: [], 2: [], 3: [7]}
+
+
 def test_phrases_exact_near_and_absent(spark):
     item = words(2, 14)
     moved = [*item[:5], "extra", *item[5:10]]
