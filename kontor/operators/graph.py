@@ -81,13 +81,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     ``edges`` has ``src``, ``dst`` and ``w`` (positive weight). Iterates
     r(v) = (1-d)/N + d * (sum over u->v of r(u) * w(u,v) / W(u) + D/N), where
     D is the total rank of nodes without out-edges, until the L1 change is
-    below ``tol``. Returns ``node`` and ``rank``; ranks sum to 1.
+    below ``tol``. Returns ``node`` and ``rank``; ranks sum to 1. Without edges
+    there are no nodes.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy(F.col("src")).agg(F.sum("w").alias("out_weight"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))

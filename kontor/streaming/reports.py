@@ -23,8 +23,9 @@ from kontor.functions.messages import typed_messages
 from kontor.operators import reports as ops
 from kontor.plans.messages import MONTHLY_TREND_SQL, OPS_TOTALS_SQL, TRANS_BY_AGE_GENDER_SQL, YEARLY_TREND_SQL
 from kontor.sinks.changelog import ChangeLog
+from kontor.sinks.versions import current_version, read_current
 from kontor.sources.tables import read_table
-from kontor.sources.topic import stored_topic_stream
+from kontor.sources.topic import file_topic_stream, kafka_topic_stream, stored_topic_stream
 from kontor.streaming.locations import new_run
 
 # Refresh of each report: every 10 seconds for the trend and demographic
@@ -135,6 +136,31 @@ def start_reports(
     return started
 
 
+def start_reports_at(
+    spark: SparkSession,
+    topic: str,
+    dimensions: str,
+    tables: str,
+    checkpoints: str,
+    servers: str | None = None,
+    available_now: bool = False,
+    **options,
+) -> dict[str, StreamingQuery]:
+    """Start the whole job from locations alone.
+
+    ``topic`` is a Kafka topic on ``servers``, read from its start, or without
+    servers a folder of message files. ``dimensions`` is where the account and
+    client tables were loaded to, or a folder that holds them as stored files.
+    Starting again with the same ``tables`` and ``checkpoints`` continues the
+    reports. ``options`` are those of ``start_reports``.
+    """
+    source = kafka_topic_stream(spark, servers, topic, "earliest") if servers else file_topic_stream(spark, topic)
+    read = read_current if current_version(spark, dimensions) else read_table
+    return start_reports(
+        spark, source, read(spark, dimensions, "account"), read(spark, dimensions, "client"),
+        Locations(tables=tables, checkpoints=checkpoints), available_now=available_now, **options)
+
+
 def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
     """Start a query with ``partitions`` shuffle partitions, restoring the session setting after.
 

@@ -80,3 +80,7 @@ def test_pagerank_with_dangling_and_self_loop(spark):
     want = _power_iteration(edges)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_pagerank_without_transfers(spark):
+    assert pagerank(spark.createDataFrame([], "src long, dst long, w double")).collect() == []
