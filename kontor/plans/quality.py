@@ -32,28 +32,33 @@ def validated(messages: DataFrame, account: DataFrame) -> DataFrame:
     return joined.withColumn("reason", failure_reason(F.col("known"))).drop("known")
 
 
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Store passing and failing messages apart and return the failing ones, with the first failed rule and raw text."""
-    folder = new_run(spark, "quarantine_messages")
-    split_validated(spark, root, folder + "/clean", folder + "/quarantine")
-    return spark.read.parquet(folder + "/quarantine")
+def judged(messages: DataFrame, account: DataFrame) -> DataFrame:
+    """Validated messages with their ``outcome``: ``clean`` or ``quarantine``."""
+    passed = F.col("reason").isNull()
+    return validated(messages, account).drop("is_object").withColumn(
+        "outcome", F.when(passed, "clean").otherwise("quarantine"))
+
 
+def read_judged(spark: SparkSession, path: str, like: DataFrame, outcome: str) -> DataFrame:
+    """One of the two tables that judged messages are stored as; ``like`` has their columns."""
+    stored = spark.read.schema(like.schema).parquet(path).where(F.col("outcome") == outcome)
+    return stored.select("partition", "offset", "reason", "raw_value") if outcome == "quarantine" else stored.drop("reason", "outcome")
 
-def split_validated(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write passing messages, typed, to ``clean_path`` and failing ones to ``quarantine_path``.
 
-    Each message lands in exactly one of the two outputs: the reason column
-    that splits them is a deterministic function of the message and the
-    account table.
+def split_validated(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store all messages under ``path``, passing and failing ones apart; return both tables.
+
+    Each message is parsed and judged once, and one write puts it in one of the
+    two folders, ``outcome=clean`` (typed) or ``outcome=quarantine``.
     """
-    v = validated(read_messages(spark, root), read_table(spark, root, "account"))
-    v.where(F.col("reason").isNull()).drop("reason", "is_object").write.mode("overwrite").parquet(clean_path)
-    v.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_value").write.mode(
-        "overwrite").parquet(quarantine_path)
-    return {
-        "clean": spark.read.parquet(clean_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
-    }
+    rows = judged(read_messages(spark, root), read_table(spark, root, "account"))
+    rows.write.partitionBy("outcome").parquet(path)
+    return read_judged(spark, path, rows, "clean"), read_judged(spark, path, rows, "quarantine")
+
+
+def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Store passing and failing messages apart and return the failing ones, with the first failed rule and raw text."""
+    return split_validated(spark, root, new_run(spark, "quarantine_messages"))[1]
 
 
 VALIDATED_SQL = f"""

@@ -18,7 +18,7 @@ from kontor.functions.dates import utc_day
 from kontor.functions.messages import typed_messages
 from kontor.operators.enrich import account_districts, join_account, join_district
 from kontor.plans.messages import TYPED_MESSAGES_SQL
-from kontor.plans.quality import DEDUP_COLUMNS, DEDUP_TRANSACTIONS_SQL, validated
+from kontor.plans.quality import DEDUP_COLUMNS, DEDUP_TRANSACTIONS_SQL, judged, read_judged
 from kontor.sinks.changelog import ChangeLog
 from kontor.sources.tables import read_table
 from kontor.sources.topic import stored_topic_stream
@@ -120,15 +120,15 @@ def stream_large_transaction_alerts(spark: SparkSession, root: str, threshold: s
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Route failing messages to a quarantine table and passing ones, typed, to a clean table."""
+    """Route failing messages to a quarantine table and passing ones, typed, to a clean table.
+
+    One query judges each message once and files it under its outcome, so none
+    can land in both tables or in neither, even if accounts change meanwhile.
+    """
     run = new_run(spark, "stream_quarantine")
-    v = validated(stored_topic_stream(spark, root), read_table(spark, root, "account"))
-    bad = v.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_value")
-    good = v.where(F.col("reason").isNull()).drop("reason", "is_object")
-    q1 = append_files(bad, run + "/quarantine", run + "/checkpoints/quarantine")
-    q2 = append_files(good, run + "/clean", run + "/checkpoints/clean")
-    _finish(q1, q2)
-    return spark.read.parquet(run + "/quarantine")
+    rows = judged(stored_topic_stream(spark, root), read_table(spark, root, "account"))
+    _finish(append_files(rows, run + "/table", run + "/checkpoint", partition_by=("outcome",)))
+    return read_judged(spark, run + "/table", rows, "quarantine")
 
 
 def first_deliveries(typed: DataFrame) -> DataFrame:

@@ -51,11 +51,14 @@ def test_late_scan_blocks_do_not_change_result(spark, root, con):
     assert_same(small_blocks, con, quality.LATE_MESSAGES_SQL)
 
 
-def test_split_validated_writes_both_sides(spark, root, scratch_dir):
-    counts = quality.split_validated(spark, root, scratch_dir + "/clean", scratch_dir + "/quarantine")
-    total = spark.read.parquet(root + "/trans_messages.parquet").count()
-    assert counts["clean"] + counts["quarantined"] == total
-    assert counts["quarantined"] == quality.quarantine_messages(spark, root).count()
+def test_split_validated_writes_both_sides(spark, root, con, scratch_dir):
+    clean, failing = quality.split_validated(spark, root, scratch_dir + "/judged")
+    assert_same(failing, con, quality.QUARANTINE_MESSAGES_SQL)
+    places = [df.select("partition", "offset") for df in (clean, failing)]
+    everything = spark.read.parquet(root + "/trans_messages.parquet").select("partition", "offset")
+    assert places[0].unionByName(places[1]).exceptAll(everything).count() == 0
+    assert clean.count() + failing.count() == everything.count()
+    assert clean.where("trans_id IS NULL OR amount IS NULL").count() == 0
 
 
 def test_distinct_accounts_within_bound(spark, root, con):
