@@ -94,11 +94,16 @@ def test_replayed_batch_leaves_log_unchanged(spark, scratch_dir):
     assert before == after
     cur = {r["k"]: r["v"] for r in log.current(spark).collect()}
     assert cur == {"a": 5.0, None: 2.0}
-    # Folding the log into a snapshot keeps the current values; later batches still win.
-    assert log.compact(spark) == 1
+    # Folding leaves out the newest batch, which may be half written; its full version then still counts.
+    assert log.compact(spark) == 0
+    log.write_batch(spark.createDataFrame([("a", 5.0), ("c", 6.0)], "k string, v double"), 1)
+    assert {r["k"]: r["v"] for r in log.current(spark).collect()} == {"a": 5.0, None: 2.0, "c": 6.0}
     log.write_batch(spark.createDataFrame([("b", 7.0)], "k string, v double"), 2)
     cur = {r["k"]: r["v"] for r in log.current(spark).collect()}
-    assert cur == {"a": 5.0, None: 2.0, "b": 7.0}
+    assert cur == {"a": 5.0, None: 2.0, "b": 7.0, "c": 6.0}
+    assert log.compact(spark) == 1
+    assert {r["k"]: r["v"] for r in log.current(spark).collect()} == cur
+    assert {r["k"]: r["v"] for r in log.current(spark, upto=0).collect()} == {"a": 1.0, None: 2.0}
 
 
 def test_failing_query_stops_job(spark, root, scratch_dir):
