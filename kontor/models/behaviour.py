@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.enrich import account_districts, district_names
 from kontor.operators.joins import join_small
-from kontor.operators.ledger import booked
+from kontor.operators.ledger import booked, dated_bookings
 from kontor.sources.tables import read_table
 
 SEGMENT_FEATURES = ("log_transactions", "log_credits", "log_debits", "mean_balance_k", "card_share",
@@ -19,7 +19,7 @@ SEGMENT_FEATURES = ("log_transactions", "log_credits", "log_debits", "mean_balan
 
 def account_behaviour(spark: SparkSession, root: str) -> DataFrame:
     """Per-account activity profile from booked transactions (one hash aggregate)."""
-    t = booked(read_table(spark, root, "trans"))
+    t = booked(read_table(spark, root, "trans"), "account_id", "type", "operation", "amount", "balance")
     op = F.col("operation")
     agg = t.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -71,9 +71,7 @@ def transaction_anomaly_scores(spark: SparkSession, root: str, min_history: int
     ``score`` is the absolute z-score, null with fewer than ``min_history``
     earlier transactions.
     """
-    t = booked(read_table(spark, root, "trans")).where(
-        F.col("booking_date").isNotNull() & (F.col("amount") > 0)
-    ).withColumn("x", F.log(F.col("amount").cast("double")))
+    t = dated_bookings(read_table(spark, root, "trans"), "account_id", "amount").where(F.col("amount") > 0).withColumn("x", F.log(F.col("amount").cast("double")))
     daily = t.groupBy("account_id", "booking_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")
     )
@@ -102,7 +100,7 @@ def monthly_amount_forecast(spark: SparkSession, root: str, horizon: int = 3) ->
     from sums, one aggregate) times a seasonal factor per calendar month
     (the district's mean for that month over its overall monthly mean).
     """
-    t = booked(read_table(spark, root, "trans")).where(F.col("booking_date").isNotNull())
+    t = booked(read_table(spark, root, "trans"), "account_id", "amount").where(F.col("booking_date").isNotNull())
     per_account = t.groupBy("account_id", "transaction_year", "transaction_month").agg(
         F.sum("amount").alias("s"))
     located = per_account.join(account_districts(read_table(spark, root, "account")), "account_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.dates import short_date
 from kontor.operators.joins import join_small
-from kontor.operators.ledger import booked
+from kontor.operators.ledger import dated_bookings
 from kontor.sources.tables import read_table
 
 LOAN_FEATURES: tuple[str, ...] = (
@@ -66,9 +66,7 @@ def loan_features(spark: SparkSession, root: str, loans: DataFrame) -> DataFrame
         F.col("amount").cast("double").alias("loan_amount"), F.col("duration").cast("double").alias("loan_duration"),
         F.col("payments").cast("double").alias("loan_payments"),
     )
-    txn = booked(read_table(spark, root, "trans")).where(F.col("booking_date").isNotNull()).select(
-        "account_id", "booking_date", "trans_id", "type", "amount", "balance", "k_symbol"
-    )
+    txn = dated_bookings(read_table(spark, root, "trans"), "account_id", "type", "amount", "balance", "k_symbol")
     before = join_small(txn, granted, "account_id").where(F.col("booking_date") < F.col("loan_date"))
     kind = F.col("type")
     hist = before.groupBy("loan_id").agg(

@@ -16,31 +16,27 @@ from kontor.functions.dates import short_date
 from kontor.streaming.locations import ensure_checkpoint_dir
 
 
-def distinct_bookings(trans: DataFrame) -> DataFrame:
-    """The distinct rows of the transaction file.
+def distinct_bookings(trans: DataFrame, *columns: str) -> DataFrame:
+    """``trans_id`` and the named columns of the distinct rows of the transaction file.
 
-    Rows that share a trans_id are exact copies, so one row per trans_id is
-    the set of distinct rows. De-duplicating on the key rather than on every
-    column lets Spark read only the columns a job uses.
+    Rows that share a trans_id are exact copies, so any columns beside it tell
+    bookings apart. Only these are read, and de-duplicating on all of them is a
+    plain hash aggregate below which filters move into the scan.
     """
-    return trans.dropDuplicates(["trans_id"])
+    return trans.select("trans_id", *columns).distinct()
 
 
 def dated_bookings(trans: DataFrame, *columns: str) -> DataFrame:
-    """``trans_id``, ``booking_date`` and the named columns of the distinct rows with a valid booking date.
-
-    Only these columns are read, and de-duplicating on all of them is a plain
-    hash aggregate below which filters move into the scan.
-    """
+    """``trans_id``, ``booking_date`` and the named columns of the distinct rows with a valid booking date."""
     rows = trans.select("trans_id", short_date(F.col("date")).alias("booking_date"), *columns)
     return rows.where(F.col("booking_date").isNotNull()).distinct()
 
 
-def booked(trans: DataFrame, base_year: int = 2000) -> DataFrame:
-    """Distinct transaction rows with ``booking_date``, ``transaction_year`` and ``transaction_month``."""
+def booked(trans: DataFrame, *columns: str, base_year: int = 2000) -> DataFrame:
+    """``distinct_bookings`` with ``booking_date``, ``transaction_year`` and ``transaction_month``."""
     d = short_date(F.col("date"), base_year)
     return (
-        distinct_bookings(trans)
+        distinct_bookings(trans, "date", *columns)
         .withColumn("booking_date", d)
         .withColumn("transaction_year", F.year("booking_date"))
         .withColumn("transaction_month", F.month("booking_date"))

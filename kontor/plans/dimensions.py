@@ -114,7 +114,7 @@ def account_profile(spark: SparkSession, root: str) -> DataFrame:
     loans = read_table(spark, root, "loan").groupBy("account_id").agg(
         F.max_by("status", "loan_id").alias("loan_status")
     )
-    txn = distinct_bookings(read_table(spark, root, "trans")).groupBy("account_id").agg(
+    txn = distinct_bookings(read_table(spark, root, "trans"), "account_id", "amount").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount")
     )
     out = (
@@ -159,7 +159,7 @@ LEFT JOIN loans l USING (account_id) LEFT JOIN txn t USING (account_id)
 
 def _owner_pairs(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Booked transactions reduced per (account_id, *keys), paired with each owner's demographics."""
-    partial = distinct_bookings(read_table(spark, root, "trans")).groupBy("account_id", *keys).agg(
+    partial = distinct_bookings(read_table(spark, root, "trans"), "account_id", "amount", *keys).groupBy("account_id", *keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.count("amount").alias("c")
     )
     owners = _owners(spark, root).join(_clients(spark, root).select("client_id", "gender", "age_levels"), "client_id")

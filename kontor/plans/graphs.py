@@ -21,7 +21,7 @@ HOME_BANK = "HM"
 def in_bank_transfers(trans: DataFrame) -> DataFrame:
     """Distinct transaction rows to or from an account of this bank, with the partner id."""
     return (
-        distinct_bookings(trans)
+        distinct_bookings(trans, "account_id", "operation", "bank", "account")
         .where((F.col("bank") == HOME_BANK) & F.col("account").rlike(r"^[0-9]+\z"))
         .withColumn("partner", F.col("account").try_cast("bigint"))
         .where(F.col("partner").isNotNull())

@@ -35,12 +35,12 @@ JOIN district d ON d.A1 = a.district_id
 """
 
 
-def _booked(spark: SparkSession, root: str) -> DataFrame:
-    return booked(read_table(spark, root, "trans"))
+def _booked(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return booked(read_table(spark, root, "trans"), *columns)
 
 
-def _dated(spark: SparkSession, root: str) -> DataFrame:
-    return _booked(spark, root).where(F.col("booking_date").isNotNull())
+def _dated(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return _booked(spark, root, *columns).where(F.col("booking_date").isNotNull())
 
 
 def _located_partials(rows: DataFrame, spark: SparkSession, root: str, keys: list[str], aggs: list) -> DataFrame:
@@ -55,7 +55,7 @@ def _located_partials(rows: DataFrame, spark: SparkSession, root: str, keys: lis
 
 def monthly_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Booked transactions and amount per calendar year and month, years kept apart."""
-    return _booked(spark, root).groupBy("transaction_year", "transaction_month").agg(
+    return _booked(spark, root, "amount").groupBy("transaction_year", "transaction_month").agg(
         F.count(F.lit(1)).alias("transactions"), money_sum("amount").alias("amount")
     )
 
@@ -68,7 +68,7 @@ FROM ({BOOKED_SQL}) GROUP BY transaction_year, transaction_month
 
 def yearly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Booked amount per year beside the year before, and the relative change."""
-    years = _dated(spark, root).groupBy("transaction_year").agg(F.sum("amount").alias("amount"))
+    years = _dated(spark, root, "amount").groupBy("transaction_year").agg(F.sum("amount").alias("amount"))
     prev = years.select(
         (F.col("transaction_year") + 1).alias("transaction_year"), F.col("amount").alias("previous_amount")
     )
@@ -100,7 +100,7 @@ def cumulative_monthly_amount(spark: SparkSession, root: str) -> DataFrame:
     calendar month present, so its single ordered partition stays small.
     """
     months = (
-        _dated(spark, root)
+        _dated(spark, root, "amount")
         .where(F.col("amount").isNotNull())
         .groupBy("transaction_year", "transaction_month")
         .agg(F.sum("amount").alias("amount"))
@@ -126,7 +126,7 @@ FROM m
 def district_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Booked transactions and amount per branch district and calendar month."""
     located = _located_partials(
-        _dated(spark, root), spark, root, ["transaction_year", "transaction_month"],
+        _dated(spark, root, "account_id", "amount"), spark, root, ["transaction_year", "transaction_month"],
         [F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")],
     )
     return located.groupBy("district_id", "district_name", "transaction_year", "transaction_month").agg(
@@ -144,7 +144,7 @@ FROM ({LOCATED_SQL}) WHERE booking_date IS NOT NULL GROUP BY 1, 2, 3, 4
 def region_yearly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Booked transactions, accounts and amount per region (spelling unified) and year."""
     located = _located_partials(
-        _dated(spark, root), spark, root, ["transaction_year"],
+        _dated(spark, root, "account_id", "amount"), spark, root, ["transaction_year"],
         [F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")],
     )
     return located.groupBy("region", "transaction_year").agg(
@@ -164,7 +164,7 @@ FROM ({LOCATED_SQL}) WHERE booking_date IS NOT NULL GROUP BY 1, 2
 def rollup_region_district_year(spark: SparkSession, root: str) -> DataFrame:
     """Booked amount at total, region, district and year levels in one result."""
     located = _located_partials(
-        _booked(spark, root), spark, root, ["transaction_year"],
+        _booked(spark, root, "account_id", "amount"), spark, root, ["transaction_year"],
         [F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")],
     )
     rolled = located.rollup("region", "district_id", "transaction_year").agg(
@@ -191,7 +191,7 @@ FROM ({LOCATED_SQL}) GROUP BY ROLLUP (region, district_id, transaction_year)
 
 def ops_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Booked transactions, amount and mean amount per direction and operation."""
-    return _booked(spark, root).groupBy("type", "operation").agg(
+    return _booked(spark, root, "type", "operation", "amount").groupBy("type", "operation").agg(
         F.count(F.lit(1)).alias("transactions"),
         money_sum("amount").alias("amount"),
         (F.sum("amount").cast("double") / F.count("amount")).alias("mean_amount"),
@@ -209,7 +209,7 @@ def k_symbol_totals(spark: SparkSession, root: str) -> DataFrame:
     """Booked transactions and amount per direction and payment purpose (blank means missing)."""
     purpose = F.when(F.trim("k_symbol") != "", F.trim("k_symbol"))
     return (
-        _booked(spark, root)
+        _booked(spark, root, "type", "k_symbol", "amount")
         .withColumn("purpose", purpose)
         .groupBy("type", "purpose")
         .agg(F.count(F.lit(1)).alias("transactions"), money_sum("amount").alias("amount"))
@@ -231,7 +231,7 @@ def monthly_operation_pivot(spark: SparkSession, root: str) -> DataFrame:
     cells = [money_sum(F.when(op == name, F.col("amount"))).alias(name.lower()) for name in PIVOT_OPERATIONS]
     cells.append(money_sum(F.when(op.isNull(), F.col("amount"))).alias("no_operation"))
     cells.append(money_sum(F.when(~op.isin(*PIVOT_OPERATIONS), F.col("amount"))).alias("other_operation"))
-    return _dated(spark, root).groupBy("transaction_year", "transaction_month").agg(*cells)
+    return _dated(spark, root, "operation", "amount").groupBy("transaction_year", "transaction_month").agg(*cells)
 
 
 MONTHLY_OPERATION_PIVOT_SQL = f"""
@@ -250,7 +250,7 @@ FROM ({BOOKED_SQL}) WHERE booking_date IS NOT NULL GROUP BY 1, 2
 
 def monthly_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with at least one booked transaction, per calendar month."""
-    return _dated(spark, root).groupBy("transaction_year", "transaction_month").agg(
+    return _dated(spark, root, "account_id").groupBy("transaction_year", "transaction_month").agg(
         F.countDistinct("account_id").alias("active_accounts"), F.count(F.lit(1)).alias("transactions")
     )
 
@@ -266,7 +266,7 @@ def account_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     kind = F.col("type")
     credits = F.coalesce(F.sum(F.when(kind == "CREDIT", F.col("amount"))), F.lit(0))
     debits = F.coalesce(F.sum(F.when(kind == "DEBIT", F.col("amount"))), F.lit(0))
-    agg = _dated(spark, root).groupBy("account_id", "transaction_year", "transaction_month").agg(
+    agg = _dated(spark, root, "account_id", "type", "amount").groupBy("account_id", "transaction_year", "transaction_month").agg(
         credits.alias("credits"), debits.alias("debits"), F.count(F.lit(1)).alias("transactions")
     )
     return agg.select(
@@ -295,7 +295,7 @@ def account_latest_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each account's balance after its latest booking (latest date, then highest trans_id)."""
     latest = F.max(F.struct("booking_date", "trans_id", "balance"))
     return (
-        _dated(spark, root)
+        _dated(spark, root, "account_id", "balance")
         .groupBy("account_id")
         .agg(latest.alias("m"))
         .select("account_id", F.col("m.booking_date").alias("booking_date"), "m.trans_id", "m.balance")
@@ -312,7 +312,7 @@ SELECT account_id, booking_date, trans_id, balance FROM (
 
 def account_first_last_activity(spark: SparkSession, root: str) -> DataFrame:
     """First and last booking date, active days and transactions per account."""
-    return _dated(spark, root).groupBy("account_id").agg(
+    return _dated(spark, root, "account_id").groupBy("account_id").agg(
         F.min("booking_date").alias("first_date"),
         F.max("booking_date").alias("last_date"),
         F.countDistinct("booking_date").alias("active_days"),
@@ -333,7 +333,7 @@ def account_activity_gaps(spark: SparkSession, root: str) -> DataFrame:
     The ordered pass runs over distinct booking days, at most one row per
     account and calendar day, so a very busy account stays a small partition.
     """
-    days = _dated(spark, root).select("account_id", "booking_date").distinct()
+    days = _dated(spark, root, "account_id").select("account_id", "booking_date").distinct()
     w = Window.partitionBy("account_id").orderBy("booking_date")
     gaps = days.select(
         "account_id",
@@ -364,7 +364,7 @@ def account_rolling_30d(spark: SparkSession, root: str) -> DataFrame:
     day) and is joined back to the transactions on (account, day), which also
     spreads a busy account over many join partitions.
     """
-    rows = _dated(spark, root)
+    rows = _dated(spark, root, "account_id", "type", "amount")
     daily = daily_flows(rows).withColumn("day", F.unix_date("booking_date"))
     w = Window.partitionBy("account_id").orderBy("day").rangeBetween(-29, 0)
     rolled = daily.select(
@@ -395,7 +395,7 @@ def top_accounts_by_amount(spark: SparkSession, root: str, k: int = 100) -> Data
     A top-k sort keeps only k rows per partition before the final merge.
     """
     per_account = (
-        _booked(spark, root)
+        _booked(spark, root, "account_id", "amount")
         .groupBy("account_id")
         .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("transactions"))
         .where(F.col("amount").isNotNull())
@@ -420,7 +420,7 @@ ORDER BY amount DESC, account_id LIMIT 100
 def top_operations_per_district(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k most frequent operations in each branch district."""
     partial = (
-        _booked(spark, root)
+        _booked(spark, root, "account_id", "operation")
         .where(F.col("operation").isNotNull())
         .groupBy("account_id", "operation")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -449,7 +449,7 @@ SELECT district_id, CAST(rank AS INTEGER) AS rank, operation, transactions FROM
 def account_overdrafts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose balance went below zero: how often, how deep, since when."""
     return (
-        _dated(spark, root)
+        _dated(spark, root, "account_id", "balance")
         .where(F.col("balance") < 0)
         .groupBy("account_id")
         .agg(
@@ -468,11 +468,9 @@ FROM ({BOOKED_SQL}) WHERE booking_date IS NOT NULL AND balance < 0 GROUP BY acco
 
 def large_transaction_alerts(spark: SparkSession, root: str, threshold: str = "1000000.00") -> DataFrame:
     """Booked transactions at or above an amount threshold, with their account's district."""
-    # Copies of a row share its amount, so filtering before de-duplication keeps
-    # the same rows and lets the filter reach the Parquet scan.
     big = distinct_bookings(
-        read_table(spark, root, "trans").where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
-    ).select("trans_id", "account_id", "date", "type", "operation", "amount")
+        read_table(spark, root, "trans").where(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)")),
+        "account_id", "date", "type", "operation", "amount")
     # An account that also has a real district gives no row for a missing one.
     return big.join(account_districts(read_table(spark, root, "account")), "account_id", "left").select(
         "trans_id", "account_id", "date", "type", "operation", "amount", "district_id"
@@ -490,7 +488,7 @@ WHERE t.amount >= 1000000.00
 def exact_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Nearest-rank median, 90th and 99th percentile of booked amount per operation."""
     q = exact_quantiles(
-        distinct_bookings(read_table(spark, root, "trans")), "operation", "amount",
+        distinct_bookings(read_table(spark, root, "trans"), "operation", "amount"), "operation", "amount",
         {"p50": 0.5, "p90": 0.9, "p99": 0.99},
     )
     return q.select("operation", F.col("n").alias("rows"), "p50", "p90", "p99")
@@ -506,7 +504,8 @@ FROM (SELECT DISTINCT * FROM trans) WHERE amount IS NOT NULL GROUP BY operation
 def partner_bank_flows(spark: SparkSession, root: str) -> DataFrame:
     """Transfer count, volume, partner accounts and own accounts per partner bank and direction."""
     return (
-        distinct_bookings(read_table(spark, root, "trans").where(F.col("bank").isNotNull()))
+        distinct_bookings(read_table(spark, root, "trans"), "bank", "type", "amount", "account", "account_id")
+        .where(F.col("bank").isNotNull())
         .groupBy("bank", "type")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
@@ -546,7 +545,7 @@ def sample_transactions_by_month(spark: SparkSession, root: str, fraction: float
     """
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("trans_id")), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     return (
-        _dated(spark, root)
+        _dated(spark, root, "account_id", "amount")
         .where(u < fraction)
         .select("trans_id", "account_id", "transaction_year", "transaction_month", "amount")
     )

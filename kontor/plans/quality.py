@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kontor.functions.messages import typed_messages
 from kontor.functions.validation import failure_reason
 from kontor.operators.joins import join_small
-from kontor.operators.ledger import booked
+from kontor.operators.ledger import dated_bookings
 from kontor.operators.sketches import frequent_items
 from kontor.plans.ledger import BOOKED_SQL
 from kontor.plans.messages import TYPED_MESSAGES_SQL
@@ -217,9 +217,8 @@ def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     a per-day summary; no window ever spans an account's whole history.
     """
     rows = (
-        booked(read_table(spark, root, "trans"))
-        .where(F.col("booking_date").isNotNull() & F.col("amount").isNotNull())
-        .select("trans_id", "account_id", "booking_date", "type", "amount", "balance")
+        dated_bookings(read_table(spark, root, "trans"), "account_id", "type", "amount", "balance")
+        .where(F.col("amount").isNotNull())
     )
     day = Window.partitionBy("account_id", "booking_date").orderBy("trans_id")
     in_day = rows.withColumn("prev_in_day", F.lag("balance").over(day)).withColumn("pos", F.row_number().over(day))

@@ -53,7 +53,7 @@ def test_anomaly_scores_match_direct_history(spark, root):
     got = {r["trans_id"]: r["score"] for r in behaviour.transaction_anomaly_scores(spark, root).collect()}
     from kontor.operators.ledger import booked
 
-    rows = booked(read_table(spark, root, "trans")).where(
+    rows = booked(read_table(spark, root, "trans"), "account_id", "amount").where(
         F.col("booking_date").isNotNull() & (F.col("amount") > 0)).select(
         "trans_id", "account_id", "booking_date", "amount").collect()
     by_acct = {}

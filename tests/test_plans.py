@@ -42,6 +42,11 @@ def test_filters_reach_the_scan(spark, root):
     assert "PushedFilters: [IsNotNull(amount), GreaterThanOrEqual(amount,1000000.00)]" in scan
 
 
+def test_bookings_are_distinct_without_sorting(spark, root):
+    plan = _plan(ledger.account_overdrafts(spark, root))
+    assert "Sort" not in plan and "LessThan(balance,0" in plan
+
+
 def test_message_parse_runs_once_per_row(spark, root):
     plan = _plan(messages.trans_by_age_gender(spark, root))
     assert plan.count("from_json(") == 1
