@@ -23,8 +23,8 @@ __version__ = "0.1.0"
 def _ship_by_value() -> None:
     """Send this package's Python helpers to executors inside the pickled task.
 
-    The functions that run in Python workers (the frequent-items summary) then
-    work on executors that have no installed copy of the package.
+    The functions that run in Python workers then work on executors that have
+    no installed copy of the package.
     """
     import sys
 

@@ -1,59 +1,23 @@
 """Bounded-memory summaries: frequent items.
 
-Distinct counts and quantiles use Spark's own sketches
-(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` a
-Greenwald-Khanna summary). Frequent items use a Misra-Gries summary built per
-partition with vectorised batch updates and merged with an ordinary
-aggregation, so memory per task is bounded by the number of counters.
+Distinct counts, quantiles and frequent items all use Spark's own sketches
+(``approx_count_distinct``, ``percentile_approx``, ``approx_top_k``), which are
+built per partition and merged, so no task holds more than one sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count from every counter and
-                # drop those left at zero or below: the Misra-Gries reduction.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({
-            "item": pd.array(list(summary.index.astype("int64")) + [None], dtype="Int64"),
-            "count": list(summary.values.astype("int64")) + [total],
-            "is_total": [False] * len(summary) + [True],
-        })
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
-    """Candidate frequent values of a BIGINT column with under-estimated counts, in one pass.
+def frequent_items(df: DataFrame, column: str, most: int = 200, tracked: int = 10_000) -> DataFrame:
+    """Up to ``most`` frequent values of a column, each as ``item`` with its estimated ``count``, in one pass.
 
-    Every value occurring more than N / (counters + 1) times in total, N being
-    the number of non-null values, is in the output, and each estimate is at
-    most N / (counters + 1) below the true count. The summary of each
-    partition has at most ``counters`` entries; summaries are merged by
-    summing, which keeps the same error bound. Each summary also carries its
-    partition's number of values, so the result has ``total`` (N) beside
-    every candidate without a second scan.
+    ``total`` is N, the number of non-null values. Estimates differ from the
+    true counts by at most 3.5 * N / ``tracked``. ``most`` may not be larger
+    than ``tracked``.
     """
-    partial = df.select(column).mapInPandas(
-        _misra_gries(column, counters), "item long, count long, is_total boolean"
-    )
-    merged = partial.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
-    # The total is one row, attached to every candidate by a broadcast join on a constant key.
-    total = merged.where(F.col("is_total")).select(F.lit(0).alias("_k"), F.col("count").alias("total"))
-    candidates = merged.where(~F.col("is_total")).drop("is_total").withColumn("_k", F.lit(0))
-    return candidates.join(F.broadcast(total), "_k").drop("_k")
+    known = df.select(column).where(F.col(column).isNotNull())
+    found = known.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.explode("top").alias("top"), "total").select("top.item", "top.count", "total")

@@ -287,15 +287,16 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return agg.select("operation", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_accounts(spark: SparkSession, root: str, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Accounts carrying at least ``support`` of all messages, found with a Misra-Gries summary.
+def heavy_hitter_accounts(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    """Accounts carrying at least ``support`` of all messages, found with a frequent-items sketch.
 
-    Estimates are at most N / (counters + 1) below the true counts, so with
-    2000 counters every account at 1% of N is reported and none below 0.9%.
+    Estimates are at most 3.5% of ``support`` off the true counts, and the cut lies
+    5% below ``support``: every account that reaches it is reported, and none
+    with less than nine tenths of it.
     """
     t = typed_messages(read_messages(spark, root), keep=(), columns=("account_id",))
-    found = frequent_items(t, "account_id", counters)
-    cut = F.col("total") * F.lit(support) - F.col("total") / F.lit(counters + 1)
+    found = frequent_items(t, "account_id", most=int(2 / support), tracked=int(100 / support))
+    cut = F.col("total") * F.lit(0.95 * support)
     return found.where(F.col("count") >= cut).select(
         F.col("item").alias("account_id"),
         F.col("count").alias("approx_messages"),

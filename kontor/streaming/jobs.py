@@ -11,6 +11,10 @@ re-delivered message always updates its key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,55 +142,80 @@ def first_deliveries(typed: DataFrame) -> DataFrame:
     return agg.select("trans_id", *[F.col("m." + c).alias(c) for c in DEDUP_COLUMNS], F.col("m.timestamp"))
 
 
+def log_changes(batch: DataFrame, batch_id: int, log: ChangeLog) -> None:
+    """Store the rows of a batch whose id is new or whose earliest delivery has changed.
+
+    A message that is delivered again touches its id in the stream's state, but
+    brings nothing new, so the log doesn't repeat it.
+    """
+    if batch_id:
+        known = log.current(batch.sparkSession, batch_id - 1)
+        same = [batch[c].eqNullSafe(known[c]) for c in batch.columns if c not in log.keys]
+        batch = batch.join(known, reduce(and_, same, batch["trans_id"] == known["trans_id"]), "left_anti")
+    log.write_batch(batch, batch_id)
+
+
+def start_dedup(source: DataFrame, run: str, write: Callable[[DataFrame, int], None], available_now: bool = True,
+                trigger: str | None = None):
+    """Keep the earliest delivery of every trans_id in checkpointed state and pass on what each batch touches."""
+    typed = typed_messages(source, columns=("trans_id", *DEDUP_COLUMNS))
+    w = (first_deliveries(typed).writeStream.outputMode("update").option("checkpointLocation", run + "/checkpoint")
+         .foreachBatch(write))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    elif trigger:
+        w = w.trigger(processingTime=trigger)
+    return w.start()
+
+
+def run_dedup(source: DataFrame, run: str, available_now: bool = True, trigger: str | None = None) -> ChangeLog:
+    """De-duplicate the topic ``source`` into a table of one row per trans_id, with state and table under ``run``."""
+    log = ChangeLog(run + "/dedup", ["trans_id"])
+    _finish(start_dedup(source, run, lambda batch, batch_id: log_changes(batch, batch_id, log), available_now, trigger))
+    return log
+
+
 def stream_dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicate the topic by trans_id; the table keeps one row per id, upserted per batch."""
-    run = new_run(spark, "stream_dedup_transactions")
-    log = ChangeLog(run + "/table", ["trans_id"])
-    typed = typed_messages(stored_topic_stream(spark, root), columns=("trans_id", *DEDUP_COLUMNS))
-    _finish(update_log(first_deliveries(typed), log, run + "/checkpoint"))
-    return log.current(spark)
+    return run_dedup(stored_topic_stream(spark, root), new_run(spark, "stream_dedup_transactions")).current(spark)
 
 
-def dedup_monthly(current: DataFrame) -> DataFrame:
-    """Monthly count and amount over one row per trans_id (its earliest delivery)."""
-    return current.groupBy(F.month("transaction_date").alias("transaction_month")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("double").alias("amount")
-    )
+def monthly_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Transactions, amount and known amounts per calendar month, counted ``sign`` times."""
+    return rows.groupBy(F.month("transaction_date").alias("transaction_month")).agg(
+        (sign * F.count(F.lit(1))).alias("transactions"),
+        (sign * F.coalesce(F.sum("amount"), F.lit(0))).cast("decimal(28,2)").alias("amount"),
+        (sign * F.count("amount")).alias("amounts"))
+
+
+def add_changed_months(spark: SparkSession, batch_id: int, dedup: ChangeLog, report: ChangeLog) -> None:
+    """Bring the stored monthly sums up to date with the ids that a batch has added or changed."""
+    new = dedup.read(spark).where(F.col("batch_id") == batch_id)
+    rows = monthly_sums(new)
+    if batch_id:
+        replaced = dedup.current(spark, batch_id - 1).join(new.select("trans_id"), "trans_id", "left_semi")
+        rows = rows.unionByName(monthly_sums(replaced, -1)).unionByName(report.current(spark, batch_id - 1))
+    report.write_batch(rows.groupBy("transaction_month").agg(
+        F.sum("transactions").alias("transactions"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.sum("amounts").alias("amounts")), batch_id)
 
 
 def run_dedup_monthly(spark: SparkSession, source: DataFrame, run: str, available_now: bool = True,
                       trigger: str | None = None) -> DataFrame:
     """Exactly-once monthly report over the topic ``source``, with state and tables under ``run``.
 
-    The state store keeps the earliest delivery of every trans_id (one
-    streaming aggregate); each micro-batch upserts the changed ids into the
-    de-duplicated table and then rewrites the monthly report from that
-    table's current view, under the batch id (replay-safe). The report is
-    the newest batch folder.
+    Each micro-batch logs the ids it adds or changes, takes what these gave to
+    the report before out of the stored sums and adds what they give now.
     """
-    dedup = ChangeLog(run + "/dedup", ["trans_id"])
-    report = run + "/report"
+    dedup, report = ChangeLog(run + "/dedup", ["trans_id"]), ChangeLog(run + "/report", ["transaction_month"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dedup.write_batch(batch, batch_id)
-        dedup_monthly(dedup.current(spark)).write.mode("overwrite").parquet(f"{report}/batch_id={int(batch_id)}")
-
-    typed = typed_messages(source, columns=("trans_id", *DEDUP_COLUMNS))
-    w = (first_deliveries(typed).writeStream.outputMode("update").option("checkpointLocation", run + "/checkpoint")
-         .foreachBatch(write))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    elif trigger:
-        w = w.trigger(processingTime=trigger)
-    _finish(w.start())
-    return latest_report(spark, report)
-
+        log_changes(batch, batch_id, dedup)
+        add_changed_months(spark, batch_id, dedup, report)
 
-def latest_report(spark: SparkSession, path: str) -> DataFrame:
-    """The newest batch folder of a report written as one full snapshot per batch."""
-    written = spark.read.parquet(path)
-    newest = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == newest).drop("batch_id")
+    _finish(start_dedup(source, run, write, available_now, trigger))
+    return report.current(spark).where("transactions > 0").select(
+        "transaction_month", "transactions", F.when(F.col("amounts") > 0, F.col("amount").cast("double")).alias("amount"))
 
 
 def stream_dedup_monthly_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -109,13 +109,11 @@ def test_heavy_hitters_meet_support_bounds(spark, root, con):
         assert abs(est - counts[acct]) <= 0.001 * n
 
 
-def test_misra_gries_with_tiny_summary(spark):
+def test_frequent_items_with_a_small_sketch(spark):
     from kontor.operators.sketches import frequent_items
 
-    rows = [(1,)] * 500 + [(2,)] * 300 + [(i,) for i in range(3, 203)] + [(None,)] * 7
-    df = spark.createDataFrame(rows, "x long").repartition(4)
-    got = {r["item"]: (r["count"], r["total"]) for r in frequent_items(df, "x", counters=10).collect()}
-    n = 1000
-    assert all(t == n for _, t in got.values())
-    assert 1 in got and 2 in got
-    assert 500 - n / 11 * 1 <= got[1][0] <= 500 + 1e-9
+    counts = {1: 500, 2: 300, **{i: 1 for i in range(3, 203)}}
+    df = spark.createDataFrame([(i,) for i, n in counts.items() for _ in range(n)] + [(None,)] * 7, "x long").repartition(4)
+    got = {r["item"]: (r["count"], r["total"]) for r in frequent_items(df, "x", most=5, tracked=64).collect()}
+    assert {1, 2} <= got.keys() and len(got) <= 5
+    assert all(total == 1000 and abs(n - counts[i]) <= 3.5 * 1000 / 64 for i, (n, total) in got.items())

@@ -12,6 +12,7 @@ from kontor.sinks.changelog import ChangeLog
 from kontor.sources.topic import file_topic_stream
 from kontor.streaming import jobs
 from tests.oracle import assert_same, duck
+from tests.small_tables import write_topic
 from tests.test_streaming_reports import split_topic
 
 
@@ -57,6 +58,20 @@ def test_dedup_monthly_across_batches_and_restart(spark, root, con, scratch_dir)
     assert_same(got, con, jobs.DEDUP_MONTHLY_TREND_SQL)
 
 
+def test_redelivered_messages_are_not_logged_again(spark, scratch_dir):
+    topic = scratch_dir + "/topic"
+    first = [(5, '{"trans_id":1,"amount":1}'), (6, '{"trans_id":2}'), (7, '{"trans_id":1,"amount":2}')]
+    write_topic(topic, "a.parquet", first)
+    jobs.run_dedup(file_topic_stream(spark, topic), scratch_dir + "/run")
+    for name, messages, logged in (
+            ("b", first, 2),  # everything again, with later offsets
+            ("c", [(4, '{"trans_id":2,"amount":3}'), (9, '{"trans_id":3}')], 4)):  # an earlier delivery and a new id
+        write_topic(topic, name + ".parquet", messages, 100 * ord(name))
+        log = jobs.run_dedup(file_topic_stream(spark, topic), scratch_dir + "/run")
+        assert log.read(spark).count() == logged
+    assert {r.trans_id: r.amount for r in log.current(spark).collect()} == {1: 1, 2: 3, 3: None}
+
+
 def test_file_sink_lands_each_message_once_across_restart(spark, root, con, scratch_dir):
     topic, paths = _pieces(root, scratch_dir, 4)
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
