@@ -1,10 +1,11 @@
 """URL verdicts from hand-written rules and learned path templates.
 
 Each host's paths form a tree of segments. Level by level, a segment stays in
-the template only if it is frequent and its labelled URLs differ clearly from
-those of its siblings; variable segments (numbers, names) and branches that
-behave alike merge into one wildcard. A template's share of blocked URLs,
-smoothed towards its host's and all hosts', decides about the URLs without a rule.
+the template only if its labelled URLs differ clearly from those of its
+siblings; variable segments (numbers, names) and branches that behave alike
+merge into one wildcard. A template grows as long as its labelled URLs disagree,
+however deep that is. Its share of blocked URLs, smoothed towards its host's and
+all hosts', decides about the URLs without a rule.
 """
 
 from __future__ import annotations
@@ -26,9 +27,7 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-LEVELS = 3  # path segments that a template tells apart
-FREQUENT = 0.02  # share of its siblings' URLs that a segment needs to be no variable
-CLEARLY = 2.0  # standard errors between a branch and its siblings
+CLEARLY = 4.0  # twice the log likelihood that telling a branch from its siblings has to gain
 SMOOTHING = 5.0  # URLs that the wider share counts for
 BLOCKED_SHARE = 0.8  # of a rejected template, smoothed
 
@@ -51,26 +50,39 @@ def share(blocked: str, labelled: str, wider: Column | str) -> Column:
     return (F.col(blocked) + SMOOTHING * wider) / (F.col(labelled) + SMOOTHING)
 
 
-def path_templates(paths: DataFrame, levels: int = LEVELS) -> DataFrame:
+def gain(blocked: Column, labelled: Column, all_blocked: Column, all_labelled: Column) -> Column:
+    """Twice the log likelihood gained by giving a branch a share of its own (the G statistic)."""
+    def fit(some: Column, of: Column) -> Column:
+        return sum((sign * F.when(n > 0, n * F.log(n)).otherwise(0.0) for sign, n in ((1, some), (1, of - some), (-1, of))), F.lit(0.0))
+
+    return 2 * (fit(blocked, labelled) + fit(all_blocked - blocked, all_labelled - labelled) - fit(all_blocked, all_labelled))
+
+
+def path_templates(paths: DataFrame) -> DataFrame:
     """Add ``template`` to rows of ``host``, ``path``, ``urls``, ``labelled`` and ``blocked`` (counts)."""
-    sums = [F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")]
-    rows = paths.withColumn("template", F.lit("")).withColumn("parts", F.split(F.ltrim(F.col("path"), F.lit("/")), "/"))
-    for level in range(levels):
-        rows = rows.withColumn("part", F.get("parts", F.lit(level)))
+    sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    disagree = (F.col("blocked") > 0) & (F.col("blocked") < F.col("labelled"))
+    grows = paths.groupBy("host").agg(*sums).select("host", disagree.alias("grows"))
+    rows = paths.join(grows, "host").withColumn("template", F.lit(""))
+    level = 0
+    while True:
+        rows = stored(rows, "path_templates")
+        part = F.get(F.split(F.ltrim(F.col("path"), F.lit("/")), "/"), F.lit(level))
+        rows = rows.withColumn("part", F.when(F.col("grows"), part))
         branches = rows.where("part is not null").groupBy("host", "template", "part").agg(*sums)
-        siblings = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in (
-            "urls", "labelled", "blocked")))
-        rest, rest_blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
-        pooled = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
-        apart = F.abs((F.col("blocked") + 0.5) / (F.col("labelled") + 1) - (rest_blocked + 0.5) / (rest + 1))
-        error = F.sqrt(pooled * (1 - pooled) * (1 / (F.col("labelled") + 1) + 1 / (rest + 1)))
-        kept = branches.join(siblings, ["host", "template"]).where(
-            (F.col("urls") >= FREQUENT * F.col("all_urls")) & (apart >= CLEARLY * error)).select(
-            "host", "template", "part", F.lit(True).alias("kept"))
-        rows = rows.join(kept, ["host", "template", "part"], "left").withColumn("template", F.concat(
-            "template", F.when(F.col("part").isNull(), "").when(F.col("kept"), F.concat(F.lit("/"), "part")).otherwise("/*")
-        )).drop("kept")
-    return rows.drop("parts", "part")
+        if branches.isEmpty():
+            return rows.drop("part", "grows")
+        siblings = branches.groupBy("host", "template").agg(
+            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("siblings"))
+        # Among many siblings some differ by chance, so each has to gain more.
+        apart = gain(*map(F.col, ("blocked", "labelled", "all_blocked", "all_labelled"))) >= CLEARLY + 2 * F.log("siblings")
+        named = branches.join(siblings, ["host", "template"]).withColumn(
+            "longer", F.concat("template", F.lit("/"), F.when(apart, F.col("part")).otherwise("*")))
+        grows = named.groupBy("host", "longer").agg(*sums).select("host", "longer", disagree.alias("still"))
+        steps = named.select("host", "template", "part", "longer").join(grows, ["host", "longer"])
+        rows = rows.join(steps, ["host", "template", "part"], "left").select(
+            *paths.columns, F.coalesce("still", F.lit(False)).alias("grows"), F.coalesce("longer", "template").alias("template"))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -90,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     verdict = F.col("by_rule.verdict")
     paths = urls.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("urls"), F.count(verdict).alias("labelled"), F.count_if(verdict == "block").alias("blocked"))
-    paths = stored(path_templates(paths), "path_templates")
+    paths = path_templates(paths)
     everywhere = paths.agg(F.sum("blocked"), F.sum("labelled")).first()
     overall = F.lit((everywhere[0] or 0) / max(1, everywhere[1] or 0))
     hosts = paths.groupBy("host").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n")).select(

@@ -171,6 +171,15 @@ def test_templates_follow_the_labelled_branches(spark):
     assert found[99] == "block" and found[0] == "block"
 
 
+def test_sections_are_judged_by_their_own_urls(spark):
+    """Eighty sections four segments down, every other one blocked, with pages that no rule names."""
+    rules = [(("allow", "block")[s % 2], f"big.com/a/b/c/s{s}/known") for s in range(80)]
+    urls = [(s * 100 + i, f"http://big.com/a/b/c/s{s}/{'known' if i else 'new'}{i}") for s in range(80) for i in range(30)]
+    found = judge_urls(table(spark, urls, "page_id long, url string"), rules).collect()
+    assert all(r.verdict == ("allow", "block")[r.page_id // 100 % 2] for r in found) and len(found) == len(urls)
+    assert {r.template for r in found if r.rule is None} == {f"/*/*/*/s{s}" for s in range(80)}
+
+
 def test_languages_by_text_and_by_markup(spark):
     docs = table(spark, [(1, "the cat and the dog " * 30, "en"), (2, "der hund und die katze " * 30, "de"), (3, None, "fr"), (4, "x")])
     pages = table(spark, [
