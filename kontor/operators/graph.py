@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.operators.joins import BROADCAST_ROW_LIMIT
 from kontor.streaming.locations import ensure_checkpoint_dir
 
 
@@ -97,14 +96,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     ranks = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
-    small = n <= BROADCAST_ROW_LIMIT
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        side = F.broadcast(ranks) if small else ranks
-        contrib = norm.join(side.select(F.col("node").alias("src"), "rank"), "src").groupBy(
+        # A broadcast would bring all ranks to the driver in every iteration.
+        by_source = ranks.select(F.col("node").alias("src"), "rank").hint("merge")
+        contrib = norm.join(by_source, "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = ranks.join(contrib, "node", "left").select(
+        nxt = ranks.join(contrib.hint("merge"), "node", "left").select(
             "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"),
         ).checkpoint()

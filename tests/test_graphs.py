@@ -82,5 +82,18 @@ def test_pagerank_with_dangling_and_self_loop(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_pagerank_leaves_ranks_on_the_executors(spark, monkeypatch):
+    frame = type(spark.range(1))
+    plans, keep = [], frame.checkpoint
+
+    def checkpoint(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return keep(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    pagerank(spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src long, dst long, w double"))
+    assert len(plans) > 3 and "Broadcast" not in plans[-1]
+
+
 def test_pagerank_without_transfers(spark):
     assert pagerank(spark.createDataFrame([], "src long, dst long, w double")).collect() == []
