@@ -6,13 +6,17 @@ update mode and hands every micro-batch (the keys it touched, with their
 cumulative values) to a replay-safe change log. Restarting from the
 checkpoints continues the totals; a replayed batch rewrites only its own
 batch folder; a failure of any query stops the others and is raised.
+
+The demographic report needs two aggregations, one per district and one per
+group. Its query reduces every micro-batch by itself and adds the result to the
+sums in the report's own log, which continue after a restart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kontor.functions.messages import typed_messages
 from kontor.operators import reports as ops
+from kontor.operators.enrich import pair_mean
 from kontor.plans.messages import MONTHLY_TREND_SQL, OPS_TOTALS_SQL, TRANS_BY_AGE_GENDER_SQL, YEARLY_TREND_SQL
 from kontor.sinks.changelog import ChangeLog
 from kontor.sinks.versions import current_version, read_current
@@ -74,9 +79,8 @@ REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-def report_frame(report: str, source: DataFrame, account: DataFrame, client: DataFrame,
-                 account_salts: int = 1) -> DataFrame:
-    """The running aggregate behind one report, over the topic ``source``."""
+def report_frame(report: str, source: DataFrame, account_salts: int = 1) -> DataFrame:
+    """The running aggregate behind one report, over the topic ``source``; typed messages for the demographic one."""
     keep = ("partition", "offset") if account_salts > 1 else ()
     typed = typed_messages(source, keep=keep, columns=REPORT_COLUMNS[report])
     if report == "monthly_trend":
@@ -86,10 +90,21 @@ def report_frame(report: str, source: DataFrame, account: DataFrame, client: Dat
     if report == "ops_totals":
         return ops.ops_totals(typed)
     if report == "trans_by_age_gender":
-        return ops.trans_by_age_gender(typed, account, client, account_salts)
+        return typed
     raise ValueError(f"unknown report {report!r}")
 
 
+def add_age_gender(batch: DataFrame, batch_id: int, log: ChangeLog, account: DataFrame, client: DataFrame,
+                   account_salts: int = 1) -> None:
+    """Add a batch of typed messages to the sums of the demographic report and log the groups it touches."""
+    sums = ops.age_gender_sums(batch, account, client, account_salts).withColumn("touched", F.lit(True))
+    if batch_id:
+        known = log.current(batch.sparkSession, batch_id - 1).select(*log.keys, "sw", "cw", F.lit(False).alias("touched"))
+        sums = sums.unionByName(known).groupBy(*log.keys).agg(
+            F.sum("sw").alias("sw"), F.sum("cw").alias("cw"), F.max("touched").alias("touched")).where("touched")
+    log.write_batch(sums.select(*log.keys, pair_mean().alias("avg_transactions"), "sw", "cw"), batch_id)
+
+
 def start_reports(
     spark: SparkSession,
     source: DataFrame,
@@ -115,11 +130,16 @@ def start_reports(
     started: dict[str, StreamingQuery] = {}
     try:
         for report in reports:
-            frame = report_frame(report, source, account, client, account_salts)
+            log, partitions = where.log(report), state_partitions
+            write = log.writer()
+            if report == "trans_by_age_gender":
+                # Its query has no state store, and its joins grow with the batch.
+                write, partitions = partial(
+                    add_age_gender, log=log, account=account, client=client, account_salts=account_salts), None
             writer = (
-                frame.writeStream.outputMode("update")
+                report_frame(report, source, account_salts).writeStream.outputMode("update")
                 .option("checkpointLocation", where.checkpoint(report))
-                .foreachBatch(where.log(report).writer())
+                .foreachBatch(write)
                 .queryName(f"kontor_{report}_{abs(hash(where.checkpoints)) % 10**8}")
             )
             if available_now:
@@ -128,7 +148,7 @@ def start_reports(
                 every = (triggers or REFRESH).get(report, REFRESH[report])
                 if every:
                     writer = writer.trigger(processingTime=every)
-            started[report] = _start_with_partitions(spark, writer, state_partitions)
+            started[report] = _start_with_partitions(spark, writer, partitions)
     except Exception:
         for q in started.values():
             q.stop()
@@ -258,7 +278,7 @@ def _single(report: str):
         where = Locations(tables=run + "/tables", checkpoints=run + "/checkpoints")
         run_reports(spark, stored_topic_stream(spark, root), read_table(spark, root, "account"),
                     read_table(spark, root, "client"), where, (report,))
-        return where.log(report).current(spark)
+        return where.log(report).current(spark).drop("sw", "cw")
 
     job.__name__ = "stream_" + report
     job.__doc__ = f"Run the {report} stream over the stored topic under ``root``; return the current report."

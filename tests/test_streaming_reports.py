@@ -139,6 +139,19 @@ def test_salted_demographic_stream_equals_batch(spark, root, scratch_dir):
          rs.to_long("trans_by_age_gender", batch.trans_by_age_gender(spark, root)))
 
 
+def test_age_gender_sums_continue_and_replay(spark, scratch_dir):
+    account = spark.createDataFrame([(1, 5), (2, 6)], "account_id long, district_id long")
+    client = spark.createDataFrame([(10, 5, "F", 30, "YOUNG"), (11, 5, "F", 31, "YOUNG"), (12, 6, "M", 40, "ADULT"), (13, 6, "F", 20, "YOUNG")],
+                                   "client_id long, district_id long, gender string, age int, age_levels string")
+    log = ChangeLog(os.path.join(scratch_dir, "log"), ["age_levels", "gender"])
+    batches = [[(1, 4), (2, 10)], [(1, 7), (1, None), (9, 100)]]
+    for number in (0, 1, 1):  # the last batch runs again, as after a crash
+        rows = spark.createDataFrame(batches[number], "account_id long, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+        rs.add_age_gender(rows, number, log, account, client)
+    found = {(r.batch_id, r.age_levels, r.gender): r.avg_transactions for r in log.read(spark).collect()}
+    assert found == {(0, "YOUNG", "F"): 18 / 3, (0, "ADULT", "M"): 10.0, (1, "YOUNG", "F"): 32 / 5}
+
+
 def test_stream_reports_job_on_odd_rows(spark, odd_root):
     from tests.oracle import assert_same, duck
 
