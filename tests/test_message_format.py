@@ -40,6 +40,14 @@ def test_numbers_keep_the_text_of_the_top_level(spark, text, amount):
     assert decode_messages(message_rows(spark, [text]), KEEP).first().amount == amount
 
 
+def test_money_is_exact_to_the_cent_however_written(spark):
+    written = {"700.10": "700.10", "0.125": "0.13", "0.12499999999999999999": "0.12", "-7.005": "-7.01", "1.5e3": "1500.00",
+               "41403269.0": "41403269.00", "123456789012345.67": "123456789012345.67", "0.10000000000000000001": "0.10"}
+    texts = [f'{{"amount":{number}}}' for number in written]
+    found = typed_messages(message_rows(spark, texts), KEEP, columns=("amount",)).orderBy("offset").collect()
+    assert [str(row.amount) for row in found] == list(written.values())
+
+
 def test_streams_read_a_topic_of_several_files(spark, root, scratch_dir):
     spark.read.parquet(f"{root}/trans_messages.parquet").repartition(4).write.parquet(f"{scratch_dir}/trans_messages.parquet")
     for name in ("account", "client"):
