@@ -11,13 +11,14 @@ restart replaces what its first run has written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kontor.functions.messages import typed_messages
 from kontor.plans.messages import TYPED_MESSAGES_SQL
 from kontor.sinks.changelog import ChangeLog
+from kontor.sources.tables import shuffling
 from kontor.sources.topic import stored_topic_stream
 from kontor.streaming.locations import new_run
 
@@ -41,24 +42,44 @@ def windows_of(seen: DataFrame) -> DataFrame:
     return seen.withColumn("window_start", F.explode(F.sequence(F.col("slot") - F.expr(BEFORE), F.col("slot"), F.expr(SLOT))))
 
 
+def busy_slots(seen: DataFrame, least: int) -> DataFrame:
+    """The slots that can be in a window with ``least`` transactions, by the transactions less than an hour around."""
+    slots = seen.groupBy("account_id", "slot").agg(F.count(F.lit(1)).alias("transactions"))
+    around = Window.partitionBy("account_id").orderBy(F.unix_seconds("slot")).rangeBetween(-50 * 60, 50 * 60)
+    return slots.withColumn("near", F.sum("transactions").over(around)).where(F.col("near") >= least).select(
+        "account_id", "slot")
+
+
 def count_batch(batch: DataFrame, batch_id: int, tables: str, least: int) -> None:
     """Add typed messages to the stored slots and write the windows they change."""
     spark, seen = batch.sparkSession, seen_log(tables)
-    new = batch.where("account_id IS NOT NULL AND trans_id IS NOT NULL").groupBy(
-        "account_id", F.window("timestamp", "10 minutes").start.alias("slot"), "trans_id").agg(
-        F.count(F.lit(1)).alias("messages")).persist()
+    rows = batch.where("account_id IS NOT NULL AND trans_id IS NOT NULL").select(
+        "account_id", F.window("timestamp", "10 minutes").start.alias("slot"), "trans_id").persist()
     try:
-        first, last = new.agg(F.min("slot"), F.max("slot")).first()
+        first, last, messages = rows.agg(F.min("slot"), F.max("slot"), F.count(F.lit(1))).first()
         around = F.col("slot").between(F.lit(first) - F.expr(BEFORE), F.lit(last) + F.expr(BEFORE))
-        total = new
-        if batch_id:
-            earlier = seen.current(spark, batch_id - 1).where(around).join(new.select(*seen.keys), seen.keys, "left_semi")
-            total = new.unionByName(earlier).groupBy(*seen.keys).agg(F.sum("messages").alias("messages"))
-        seen.write_batch(total, batch_id)
-        changed = windows_of(new).select("account_id", "window_start").distinct()
-        burst_log(tables).write_batch(counted(seen.current(spark, batch_id).where(around), changed, least), batch_id)
+        stored = seen.read(spark).where(F.col("batch_id") < batch_id).where(around).count() if batch_id else 0
+        with shuffling(spark, messages + stored):
+            total = new = rows.groupBy(*seen.keys).agg(F.count(F.lit(1)).alias("messages"))
+            if batch_id:
+                earlier = seen.current(spark, batch_id - 1).where(around).join(rows, seen.keys, "left_semi")
+                total = new.unionByName(earlier).groupBy(*seen.keys).agg(F.sum("messages").alias("messages"))
+            seen.write_batch(total, batch_id)
+            now = seen.current(spark, batch_id).where(around)
+            busy = busy_slots(now, least).persist()
+            try:
+                crowded = now.join(busy, ["account_id", "slot"], "left_semi").persist()
+                try:
+                    changed = windows_of(busy.join(rows, ["account_id", "slot"], "left_semi")).select(
+                        "account_id", "window_start").distinct()
+                    with shuffling(spark, 6 * crowded.count()):
+                        burst_log(tables).write_batch(counted(crowded, changed, least), batch_id)
+                finally:
+                    crowded.unpersist()
+            finally:
+                busy.unpersist()
     finally:
-        new.unpersist()
+        rows.unpersist()
 
 
 def counted(seen: DataFrame, windows: DataFrame, least: int) -> DataFrame:

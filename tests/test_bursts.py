@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from kontor.sources import tables
 from kontor.sources.topic import file_topic_stream
 from kontor.streaming import bursts
 from tests.oracle import assert_same, duck
@@ -49,3 +50,23 @@ def test_windows_are_raised_and_corrected(spark, scratch_dir):
 
 def test_stored_topic_matches_sql(spark, root):
     assert_same(bursts.stream_activity_bursts(spark, root), duck(root), bursts.ACTIVITY_BURSTS_SQL)
+
+
+def test_only_crowded_slots_are_counted_by_window(spark):
+    def at(minute):
+        return MIDNIGHT + dt.timedelta(minutes=minute)
+
+    # Account 1 has three transactions within an hour, with a slot that is too far off; account 2 never has.
+    seen = spark.createDataFrame(
+        [(1, at(0), 1, 1), (1, at(20), 2, 5), (1, at(50), 3, 1), (1, at(110), 4, 1), (2, at(0), 5, 9), (2, at(60), 6, 9)],
+        "account_id long, slot timestamp, trans_id long, messages long")
+    found = {(r.account_id, r.slot.astimezone(dt.timezone.utc)) for r in bursts.busy_slots(seen, 3).collect()}
+    assert found == {(1, at(0)), (1, at(20)), (1, at(50))}
+
+
+def test_shuffles_get_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with tables.shuffling(spark, 1_001):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "101"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
