@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kontor.functions.dates import short_date
 from kontor.operators.ledger import dated_bookings
 from kontor.schemas import MONEY
-from kontor.sources.tables import read_table
+from kontor.sources.tables import read_table, tasks_for
 from kontor.streaming.locations import new_run
 
 FREQUENCIES = ("MONTHLY", "WEEKLY", "AFTER TRANSACTION")
@@ -76,11 +76,20 @@ def average_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     A balance counts for all days until the next booking. It is cut at the ends
     of months and weighted with its days, so quiet days cost nothing.
     """
-    rows = dated_bookings(read_table(spark, root, "trans"), "account_id", "balance")
-    latest = rows.agg(F.last_day(F.max("booking_date"))).first()[0]
-    days = rows.groupBy("account_id", "booking_date").agg(F.max_by("balance", "trans_id").alias("balance"))
+    # The latest transaction of a day is the same with and without exact repeats, so these may stay.
+    rows = read_table(spark, root, "trans").select(
+        "trans_id", "account_id", "balance", short_date(F.col("date")).alias("booking_date")).where("booking_date IS NOT NULL")
+    month = F.year("first") * 12 + F.month("first")
+    last, bookings, accounts, starts = rows.groupBy("account_id").agg(
+        F.min("booking_date").alias("first"), F.max("booking_date").alias("last"), F.count(F.lit(1)).alias("bookings")).agg(
+        F.max("last"), F.sum("bookings"), F.count(F.lit(1)), F.sum(month)).first()
+    latest = F.last_day(F.lit(last).cast("date"))
+    # An account has a row for every month since its first booking, so quiet accounts need tasks as well.
+    n_rows = bookings + accounts * (last.year * 12 + last.month + 1) - starts if last else 0
+    days = rows.groupBy("account_id", "booking_date").agg(F.max_by("balance", "trans_id").alias("balance")).repartition(
+        tasks_for(spark, n_rows), "account_id")
     following = F.lead("booking_date").over(Window.partitionBy("account_id").orderBy("booking_date"))
-    spans = days.withColumn("until", F.coalesce(F.date_sub(following, 1), F.lit(latest).cast("date")))
+    spans = days.withColumn("until", F.coalesce(F.date_sub(following, 1), latest))
     months = spans.withColumn("month", F.explode(F.sequence(
         F.trunc("booking_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))))
     held = F.date_diff(F.least("until", F.last_day("month")), F.greatest("booking_date", "month")) + 1

@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor.plans import statements
+from kontor.sources import tables
 from kontor.sources.tables import read_table
 from tests.oracle import assert_same, duck
 from tests.small_tables import write_files
@@ -78,3 +80,13 @@ def test_arrears_by_hand(spark, small):
 def test_stored_tables_match_sql(spark, root, odd_root, job, sql):
     for folder in (root, odd_root):
         assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_balances_get_more_tasks_for_more_months(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 1)
+    # One booking each, and a balance for each of twelve months.
+    spark.createDataFrame([(1, 1, "930115", 5), (2, 2, "931215", 7)], "trans_id long, account_id long, date string, balance long").select(
+        "trans_id", "account_id", "date", F.col("balance").cast("decimal(18,2)")).write.parquet(scratch_dir + "/trans.parquet")
+    found = statements.average_daily_balance(spark, scratch_dir)
+    assert found.count() == 13
+    assert found.rdd.getNumPartitions() == 15
