@@ -2,7 +2,7 @@
 
 import pytest
 
-from kontor.functions.messages import decode_messages, typed_messages
+from kontor.functions.messages import decode_fields, decode_messages, typed_messages
 from kontor.plans import messages
 from kontor.plans.ledger import large_transaction_alerts
 from kontor.streaming import reports
@@ -63,3 +63,13 @@ def test_alerts_prefer_a_known_district(spark, scratch_dir):
         "* except (amount)", "cast(amount as decimal(18,2)) amount").write.parquet(f"{scratch_dir}/trans.parquet")
     found = large_transaction_alerts(spark, scratch_dir, "1.00").select("trans_id", "district_id").collect()
     assert sorted(map(tuple, found)) == [(1, 5), (2, None), (3, None)]
+
+
+def test_nested_parts_are_blanked_once_for_all_fields(spark, capsys):
+    text = spark.createDataFrame([("{}",)], "text string")
+
+    def blanked(*fields):
+        decode_fields(text, "text", fields).explain()
+        return capsys.readouterr().out.count("regexp_replace(")
+
+    assert blanked("trans_id", "amount", "balance") == blanked("amount") > 0
