@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor.functions.messages import decode_messages, typed_messages
+from kontor.operators.enrich import fanout_join
 from kontor.plans import messages as plans
 from tests.oracle import assert_same, duck
 
@@ -100,3 +101,13 @@ def test_salted_account_join_equals_plain_join(spark, root):
     salted = sorted(map(tuple, join_account(t, acc, salts=7, salt_from=("partition", "offset"))
                         .select("partition", "offset", "district_id").collect()))
     assert plain == salted and plain
+
+
+def test_columns_are_worked_out_before_rows_are_copied_for_their_matches(spark, capsys):
+    big = spark.createDataFrame([(1, "a"), (2, "b")], "key long, text string").select("key", F.upper("text").alias("text"))
+    small = spark.createDataFrame([(1, 5), (1, 6)], "key long, x long")
+    pairs = fanout_join(big, small, "key")
+    assert sorted(map(tuple, pairs.collect())) == [(1, "A", 5), (1, "A", 6)]
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("BroadcastHashJoin") < plan.index("REPARTITION_BY_NUM") < plan.index("upper(")
