@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.schemas import TOPIC_SCHEMA
-from kontor.sources.tables import table_path
+from kontor.sources.tables import read_table, scans_in_parallel, table_path
 
 
 def kafka_topic_stream(
@@ -67,13 +67,17 @@ def stored_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     """The stored ``trans_messages`` table under ``root`` read as a stream.
 
     A stored topic file is read by one task per row group; with ``spread``
-    each micro-batch is hash-distributed on the message coordinates over all
-    cores before it is decoded. (A Kafka source gets the same effect from
+    each micro-batch of a small topic is hash-distributed on the message
+    coordinates over all cores before it is decoded. A topic whose scan
+    keeps all cores busy isn't shuffled, since every stream over it would write
+    all of its messages to disk. (A Kafka source gets the same effect from
     its ``minPartitions`` option.)
     """
     # Streams list what a path pattern matches, so one file and a folder of part files both work.
     path = table_path(root, "trans_messages")
     stream = file_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
+    if spread and max_files_per_trigger is None and scans_in_parallel(read_table(spark, root, "trans_messages")):
+        spread = False
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
     return stream

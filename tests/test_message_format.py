@@ -5,6 +5,7 @@ import pytest
 from kontor.functions.messages import decode_fields, decode_messages, typed_messages
 from kontor.plans import messages
 from kontor.plans.ledger import large_transaction_alerts
+from kontor.sources.topic import stored_topic_stream
 from kontor.streaming import reports
 
 KEEP = ("offset",)
@@ -73,3 +74,15 @@ def test_nested_parts_are_blanked_once_for_all_fields(spark, capsys):
         return capsys.readouterr().out.count("regexp_replace(")
 
     assert blanked("trans_id", "amount", "balance") == blanked("amount") > 0
+
+
+def test_large_topics_are_decoded_where_they_are_read(spark, root, scratch_dir, capsys):
+    def is_shuffled(files):
+        folder = f"{scratch_dir}/{files}"
+        spark.read.parquet(f"{root}/trans_messages.parquet").limit(100).repartition(files, "offset").write.parquet(
+            f"{folder}/trans_messages.parquet")
+        stored_topic_stream(spark, folder).explain()
+        return "REPARTITION" in capsys.readouterr().out
+
+    cores = spark.sparkContext.defaultParallelism
+    assert is_shuffled(1) and not is_shuffled(2 * cores)
