@@ -18,25 +18,22 @@ from pyspark.sql import functions as F
 from kontor.streaming.locations import ensure_checkpoint_dir
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Undirected edge set: both directions, no self loops, no repeats."""
-    fwd = pairs.select(F.col("a"), F.col("b"))
-    rev = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    return fwd.unionByName(rev).where(F.col("a") != F.col("b")).distinct()
+def _both_ways(pairs: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Undirected edge set from the ``ends`` of each row: both directions, no self loops, no repeats."""
+    # Each row gives all its edges at once: a union would run all that is behind ``pairs`` once for each.
+    edges = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for one, other in ends for x, y in ((one, other), (other, one))]
+    return pairs.select(F.explode(F.array(*edges)).alias("edge")).select("edge.a", "edge.b").where("a != b").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     low = edges.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
-    out = edges.where(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _both_ways(out)
+    return _both_ways(edges.where(F.col("b") > F.col("a")).join(low, "a"), ("b", "m"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lower = edges.where(F.col("b") < F.col("a"))
     low = lower.groupBy("a").agg(F.min("b").alias("m"))
-    to_members = lower.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    to_self = low.select(F.col("a"), F.col("m").alias("b"))
-    return _both_ways(to_members.unionByName(to_self))
+    return _both_ways(lower.join(low, "a"), ("b", "m"), ("a", "m"))
 
 
 def _digest(edges: DataFrame) -> tuple:
@@ -54,7 +51,7 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     """
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = _both_ways(pairs).checkpoint()
+    edges = _both_ways(pairs, ("a", "b")).checkpoint()
     before = _digest(edges)
     for _ in range(max_rounds):
         edges = _small_star(_large_star(edges)).checkpoint()

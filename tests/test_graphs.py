@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from kontor.operators.graph import connected_components, pagerank
+from kontor.operators.graph import _large_star, _small_star, connected_components, pagerank
 from kontor.plans import graphs
 from kontor.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def test_pagerank_leaves_ranks_on_the_executors(spark, monkeypatch):
 
 def test_pagerank_without_transfers(spark):
     assert pagerank(spark.createDataFrame([], "src long, dst long, w double")).collect() == []
+
+
+def test_a_round_of_components_reads_its_edges_four_times(spark, capsys):
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "a long, b long")
+    _small_star(_large_star(edges)).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") <= 4
