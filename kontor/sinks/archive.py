@@ -11,6 +11,8 @@ may run on a table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import accumulate
 
@@ -24,6 +26,22 @@ from kontor.sinks.versions import new_version
 FILE_BYTES = 128 * 1024 * 1024
 
 
+@contextmanager
+def one_file_a_task(spark: SparkSession) -> Iterator[None]:
+    """Write tables by date without sorting, for jobs whose tasks each have the rows of one date.
+
+    Spark sorts a task's rows by date first, which holds all of a large file in
+    memory; with a writer open, it passes them on as they come.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Archive:
     """A streamed table at ``landed`` with its merged files and commits under ``merged``."""
 
@@ -101,7 +119,8 @@ class Archive:
         rows = reduce(DataFrame.unionByName, [part.select(*first.columns) for part in rest], first)
         piece = F.pmod(F.xxhash64(*(c for c in first.columns if c != self.date)), F.col("pieces"))
         # Each piece of a date gets a task of its own, and so a file.
-        dealt = rows.join(places, F.col(self.date).eqNullSafe(F.col("day"))).repartitionById(
+        dealt = rows.join(F.broadcast(places), F.col(self.date).eqNullSafe(F.col("day"))).repartitionById(
             ends[-1], (F.col("place") + piece).cast("int"))
-        dealt.select(*first.columns).write.partitionBy(self.date).parquet(f"{self.merged}/files/merge={merge}")
+        with one_file_a_task(spark):
+            dealt.select(*first.columns).write.partitionBy(self.date).parquet(f"{self.merged}/files/merge={merge}")
         old.select(F.lit(merge).alias("merge"), "file").coalesce(1).write.json(f"{self.merged}/_commits/{merge}")

@@ -48,3 +48,12 @@ def test_messages_stay_once(spark, scratch_dir, monkeypatch):
     assert same_rows(archive.read(spark), landed)
     # All landed files and both files of the first merge have been replaced.
     assert len(archive.replaced_files(spark)) == landed.select("_metadata.file_path").distinct().count() + 2
+
+
+def test_merged_files_are_written_without_sorting(spark, scratch_dir):
+    land(spark, scratch_dir, "a.parquet", 0)
+    Archive(scratch_dir + "/table", scratch_dir + "/merged").merge_small_files(spark)
+    jobs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [jobs.apply(k).physicalPlanDescription() for k in range(jobs.size())]
+    merging = [plan for plan in plans if f"{scratch_dir}/merged/files/merge=" in plan and "InsertIntoHadoopFs" in plan]
+    assert merging and not any("Sort" in plan for plan in merging)
