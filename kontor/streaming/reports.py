@@ -10,6 +10,9 @@ batch folder; a failure of any query stops the others and is raised.
 The demographic report needs two aggregations, one per district and one per
 group. Its query reduces every micro-batch by itself and adds the result to the
 sums in the report's own log, which continue after a restart.
+
+Over a stored topic, the messages are decoded once into typed files, which all
+four queries then read as their stream.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from kontor.sinks.changelog import ChangeLog
 from kontor.sinks.versions import current_version, read_current
 from kontor.sources.tables import read_table
 from kontor.sources.topic import file_topic_stream, kafka_topic_stream, stored_topic_stream
+from kontor.streaming.jobs import append_files
 from kontor.streaming.locations import new_run
 
 # Refresh of each report: every 10 seconds for the trend and demographic
@@ -78,11 +82,16 @@ REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
     "ops_totals": ("operation", "amount"),
 }
 
+# Typed columns behind those of all reports. Months and years are taken from the date
+# later: the JVM doesn't compile a task's code when its decoding gets too long.
+LANDED_COLUMNS = ("trans_id", "account_id", "transaction_date", "operation", "amount")
+
 
-def report_frame(report: str, source: DataFrame, account_salts: int = 1) -> DataFrame:
+def report_frame(report: str, source: DataFrame, account_salts: int = 1, is_typed: bool = False) -> DataFrame:
     """The running aggregate behind one report, over the topic ``source``; typed messages for the demographic one."""
     keep = ("partition", "offset") if account_salts > 1 else ()
-    typed = typed_messages(source, keep=keep, columns=REPORT_COLUMNS[report])
+    columns = REPORT_COLUMNS[report]
+    typed = source.select(*columns) if is_typed else typed_messages(source, keep=keep, columns=columns)
     if report == "monthly_trend":
         return ops.monthly_trend(typed)
     if report == "yearly_trend":
@@ -116,6 +125,7 @@ def start_reports(
     available_now: bool = False,
     account_salts: int = 1,
     state_partitions: int | None = STATE_PARTITIONS,
+    is_typed: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start one streaming query per report over the topic ``source``.
 
@@ -125,8 +135,11 @@ def start_reports(
     ``account_salts`` > 1 spreads each account's messages over that many
     tasks in the demographic report's account join (for account tables too
     large to broadcast, where one busy account would otherwise sit in one
-    task of every micro-batch).
+    task of every micro-batch). ``is_typed`` says that ``source`` has typed
+    messages, as ``land_typed`` returns them, instead of the topic's own; these aren't salted.
     """
+    if is_typed and account_salts > 1:
+        raise ValueError("typed messages have no coordinates to salt their accounts by")
     started: dict[str, StreamingQuery] = {}
     try:
         for report in reports:
@@ -137,7 +150,7 @@ def start_reports(
                 write, partitions = partial(
                     add_age_gender, log=log, account=account, client=client, account_salts=account_salts), None
             writer = (
-                report_frame(report, source, account_salts).writeStream.outputMode("update")
+                report_frame(report, source, account_salts, is_typed).writeStream.outputMode("update")
                 .option("checkpointLocation", where.checkpoint(report))
                 .foreachBatch(write)
                 .queryName(f"kontor_{report}_{abs(hash(where.checkpoints)) % 10**8}")
@@ -254,22 +267,38 @@ def to_long(report: str, frame: DataFrame, carry: Iterable[str] = ()) -> DataFra
 
 
 def run_reports(spark: SparkSession, source: DataFrame, account: DataFrame, client: DataFrame,
-                where: Locations, reports: Iterable[str] = tuple(REFRESH)) -> DataFrame:
+                where: Locations, reports: Iterable[str] = tuple(REFRESH), is_typed: bool = False) -> DataFrame:
     """Process everything in ``source`` with all report queries, then return the current reports."""
     reports = tuple(reports)
-    queries = start_reports(spark, source, account, client, where, reports, available_now=True)
+    queries = start_reports(spark, source, account, client, where, reports, available_now=True, is_typed=is_typed)
     await_reports(spark, queries)
     return current_reports(spark, where, reports)
 
 
+def land_typed(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Decode what is in the topic ``source`` into files under ``folder``; return them as a stream for all reports.
+
+    Decoding is most of the work of a report, and each report query reads its
+    source by itself. Started again with the same ``folder``, it adds only new messages.
+    """
+    typed = typed_messages(source, keep=(), columns=LANDED_COLUMNS)
+    append_files(typed, folder + "/messages", folder + "/checkpoint").awaitTermination()
+    return spark.readStream.schema(typed.schema).parquet(folder + "/messages").withColumns({
+        "transaction_month": F.month("transaction_date"), "transaction_year": F.year("transaction_date")})
+
+
+def _run_stored(spark: SparkSession, root: str, job: str) -> tuple[Locations, DataFrame]:
+    """Run the four report streams over the stored topic under ``root``; return their locations and current rows."""
+    run = new_run(spark, job)
+    where = Locations(tables=run + "/tables", checkpoints=run + "/checkpoints")
+    typed = land_typed(spark, stored_topic_stream(spark, root), run + "/typed")
+    return where, run_reports(spark, typed, read_table(spark, root, "account"), read_table(spark, root, "client"), where,
+                              is_typed=True)
+
+
 def stream_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run the four report streams over the stored topic under ``root``; return their current rows."""
-    run = new_run(spark, "stream_reports")
-    where = Locations(tables=run + "/tables", checkpoints=run + "/checkpoints")
-    return run_reports(
-        spark, stored_topic_stream(spark, root), read_table(spark, root, "account"),
-        read_table(spark, root, "client"), where,
-    )
+    return _run_stored(spark, root, "stream_reports")[1]
 
 
 def _single(report: str):
@@ -293,20 +322,14 @@ stream_ops_totals = _single("ops_totals")
 
 def report_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Run the report streams and return every logged row: the keys each batch touched, with batch ids."""
-    run = new_run(spark, "report_change_log")
-    where = Locations(tables=run + "/tables", checkpoints=run + "/checkpoints")
-    run_reports(spark, stored_topic_stream(spark, root), read_table(spark, root, "account"),
-                read_table(spark, root, "client"), where)
+    where, _ = _run_stored(spark, root, "report_change_log")
     parts = [to_long(r, where.log(r).read(spark), carry=("batch_id",)) for r in REFRESH]
     return reduce(DataFrame.unionByName, parts)
 
 
 def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the report streams, then count the rows stored in each report table."""
-    run = new_run(spark, "report_row_counts")
-    where = Locations(tables=run + "/tables", checkpoints=run + "/checkpoints")
-    run_reports(spark, stored_topic_stream(spark, root), read_table(spark, root, "account"),
-                read_table(spark, root, "client"), where)
+    where, _ = _run_stored(spark, root, "report_row_counts")
     return row_counts(spark, where)
 
 

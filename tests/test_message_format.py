@@ -1,5 +1,6 @@
 """What counts as a message, on texts made up here, and topics stored in several files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from kontor.functions.messages import decode_fields, decode_messages, typed_messages
@@ -86,3 +87,18 @@ def test_large_topics_are_decoded_where_they_are_read(spark, root, scratch_dir,
 
     cores = spark.sparkContext.defaultParallelism
     assert is_shuffled(1) and not is_shuffled(2 * cores)
+
+
+def test_files_with_one_row_group_are_dealt_out(spark, root, scratch_dir, capsys):
+    table = pq.read_table(f"{root}/trans_messages.parquet")
+    pq.write_table(table, f"{scratch_dir}/trans_messages.parquet", row_group_size=table.num_rows)
+    splits = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {key: spark.conf.get(key) for key in splits}
+    try:
+        for key, value in splits.items():
+            spark.conf.set(key, value)
+        stored_topic_stream(spark, scratch_dir).explain()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "REPARTITION" in capsys.readouterr().out

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kontor.functions.messages import typed_messages
 from kontor.plans import messages as batch
 from kontor.sinks.changelog import ChangeLog
 from kontor.sources.tables import read_table
@@ -156,3 +157,16 @@ def test_stream_reports_job_on_odd_rows(spark, odd_root):
     from tests.oracle import assert_same, duck
 
     assert_same(rs.stream_reports(spark, odd_root), duck(odd_root), rs.STREAM_REPORTS_SQL, rel=1e-9)
+
+
+def test_stored_topic_is_decoded_once_for_all_reports(spark, root, monkeypatch):
+    decoded = []
+
+    def counted(*args, **kwargs):
+        decoded.append(kwargs["columns"])
+        return typed_messages(*args, **kwargs)
+
+    monkeypatch.setattr(rs, "typed_messages", counted)
+    logged = rs.report_change_log(spark, root)
+    assert len(decoded) == 1
+    same(logged.drop("batch_id"), batch_long(spark, root))
